@@ -288,3 +288,16 @@ FROM retweets r
 WHERE r.message_id IS NULL
    OR NOT EXISTS (SELECT 1 FROM messages m WHERE m.message_id = r.message_id)
 """
+
+
+def approx_distinct_retweeters_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidemark.operators.sketches import approx_distinct
+
+    retweets = read_table(spark, tables_dir, "retweets")
+    return approx_distinct(retweets, "message_id", "subscriber_id", name="distinct_retweeters")
+
+
+def approx_top_retweeted_messages_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidemark.operators.sketches import heavy_hitters
+
+    return heavy_hitters(read_table(spark, tables_dir, "retweets"), "message_id")
