@@ -256,3 +256,20 @@ SELECT position_id, amount, make_timestamp(event_time * 1000000) AS event_ts FRO
 
 def stock_level_forecast_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.stock_level_forecast(_readings(spark, tables_dir))
+
+
+def current_stock_upsert_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly batches of the readings merged into a fresh store under the scratch folder."""
+    from tidemark.jobs.stock_store import upsert_monthly
+    from tidemark.session import fresh_folder
+
+    return upsert_monthly(spark, _readings(spark, tables_dir), fresh_folder(spark, "current-stock"))
+
+
+CURRENT_STOCK_UPSERT_SQL = """
+SELECT position_id, amount, event_time FROM (
+  SELECT position_id, amount, event_time,
+         row_number() OVER (PARTITION BY position_id
+                            ORDER BY event_time DESC, amount DESC NULLS LAST) AS rn
+  FROM stock_readings WHERE position_id IS NOT NULL AND event_time IS NOT NULL) WHERE rn = 1
+"""

@@ -31,6 +31,11 @@ ROUND_TRIP_CSV_WRITE = {
 }
 
 
+# Stands in for a quoted empty field while parsing, so that "" (an empty
+# string) and an unquoted empty field (null) stay apart.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv_typed(
     spark: SparkSession,
     path: str,
@@ -42,18 +47,28 @@ def read_csv_typed(
     """Delimited text with a fixed schema, bound by position.
 
     ``sep`` may be several characters (", " for comma-and-space files, " " for
-    space-separated files whose multi-word values are quoted).
+    space-separated files whose multi-word values are quoted). An unquoted
+    empty field is null and a quoted empty field ``""`` is an empty string.
     """
     options = dict(ROUND_TRIP_CSV)
     options["multiLine"] = "true" if multiline else "false"
-    return (
+    raw = (
         spark.read.options(**options)
         .option("sep", sep)
         .option("header", "true" if header else "false")
         .option("mode", "PERMISSIVE")
+        .option("emptyValue", _EMPTY_MARK)
         .schema(schema)
         .csv(path)
     )
+    return raw.select(
+        [
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
@@ -67,7 +82,10 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = False) -> None:
-    """Write delimited text that ``read_csv_typed`` reads back exactly."""
+    """Write delimited text that ``read_csv_typed`` reads back exactly.
+
+    Nulls become unquoted empty fields and empty strings ``""``.
+    """
     (
         df.write.options(**ROUND_TRIP_CSV_WRITE)
         .option("sep", sep)
@@ -132,3 +150,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def list_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory())
+
+
+def require_paths(spark: SparkSession, paths: list[str]) -> None:
+    """Fail before any work when an input path is missing."""
+    missing = [p for p in paths if not path_exists(spark, p)]
+    if missing:
+        raise FileNotFoundError(f"missing input: {', '.join(missing)}")
