@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+from tidemark.session import cut_lineage
 
 COUNT_COLUMNS = ["user_id", "message_id", "total_number_retweets"]
 RANKED_COLUMNS = ["user_id", "first_name", "last_name", "message_id", "text", "total_number_retweets"]
@@ -403,15 +403,16 @@ def dangling_retweets(messages: DataFrame, retweets: DataFrame) -> DataFrame:
     )
 
 
-def cascade_reach(messages: DataFrame, retweets: DataFrame, checkpoint=None) -> DataFrame:
+def cascade_reach(messages: DataFrame, retweets: DataFrame) -> DataFrame:
     """Distinct users reached from each author at any depth, and the deepest wave.
 
     Breadth-first search over distinct edges, all messages at once: each round
-    joins the frontier with the edges, drops users already visited and stops
-    when no new user is found. ``checkpoint`` (a function DataFrame -> DataFrame)
-    cuts lineage after each round so the plan does not grow with the depth.
+    joins the newest frontier with the edges, drops users already visited and
+    stops when no new user is found. Edges and every frontier are checkpointed,
+    so each round's plan is a join of stored tables and the visited set is a
+    union of stored frontiers.
     """
-    edges = (
+    edges = cut_lineage(
         retweets.where(
             F.col("user_id").isNotNull()
             & F.col("subscriber_id").isNotNull()
@@ -420,17 +421,19 @@ def cascade_reach(messages: DataFrame, retweets: DataFrame, checkpoint=None) ->
         .select(F.col("user_id").alias("node"), F.col("subscriber_id").alias("next_node"), "message_id")
         .distinct()
     )
-    roots = (
+    roots = cut_lineage(
         messages.where(F.col("user_id").isNotNull() & F.col("message_id").isNotNull())
-        .select("user_id", "message_id")
+        .select("user_id", "message_id", F.col("user_id").alias("node"), F.lit(0).alias("depth"))
         .distinct()
     )
-    keep = checkpoint or (lambda df: df)
-    visited = keep(roots.select("user_id", "message_id", F.col("user_id").alias("node"), F.lit(0).alias("depth")))
-    frontier = visited
+    levels = [roots]
+    frontier = roots
     depth = 0
     while True:
         depth += 1
+        visited = levels[0]
+        for level in levels[1:]:
+            visited = visited.unionByName(level)
         reached = (
             frontier.join(edges, ["node", "message_id"])
             .select("user_id", "message_id", F.col("next_node").alias("node"))
@@ -438,10 +441,13 @@ def cascade_reach(messages: DataFrame, retweets: DataFrame, checkpoint=None) ->
             .join(visited.select("user_id", "message_id", "node"), ["user_id", "message_id", "node"], "left_anti")
             .withColumn("depth", F.lit(depth))
         )
-        frontier = keep(reached)
+        frontier = cut_lineage(reached)
         if frontier.isEmpty():
             break
-        visited = keep(visited.unionByName(frontier))
+        levels.append(frontier)
+    visited = levels[0]
+    for level in levels[1:]:
+        visited = visited.unionByName(level)
     return (
         visited.where(F.col("node") != F.col("user_id"))
         .groupBy("user_id", "message_id")

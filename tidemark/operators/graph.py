@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import DIGITS, split_keep_empty
+from tidemark.session import cut_lineage
 
 
 def usable_lines(adjacency: DataFrame) -> DataFrame:
@@ -157,15 +158,15 @@ def approx_degree_quantiles(
     )
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint=None) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     Edges are undirected. Each round moves every node to the smallest label
     among itself and its neighbours, then jumps each label to its own label
     (pointer doubling), which shortens long chains quickly. It stops when a
-    round changes nothing. ``checkpoint`` cuts lineage between rounds.
+    round changes nothing. Labels are checkpointed every round.
     """
-    keep = checkpoint or (lambda df: df)
+    keep = cut_lineage
     undirected = (
         edges.select(F.col("id").alias("src"), F.col("neighbour").alias("dst"))
         .unionByName(edges.select(F.col("neighbour").alias("src"), F.col("id").alias("dst")))

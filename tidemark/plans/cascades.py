@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import cascades as C
-from tidemark.session import scratch_root
 from tidemark.sources.tables import read_table, read_tables
 
 
@@ -211,8 +210,7 @@ FROM p LEFT JOIN s ON s.user_id = p.user_id
 
 def cascade_reach_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages, retweets = read_tables(spark, tables_dir, "messages", "retweets")
-    scratch_root(spark)
-    return C.cascade_reach(messages, retweets, checkpoint=lambda df: df.checkpoint(eager=True))
+    return C.cascade_reach(messages, retweets)
 
 
 CASCADE_REACH_SQL = """

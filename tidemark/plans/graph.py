@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import graph as G
-from tidemark.session import scratch_root
 from tidemark.sources.tables import read_table, read_tables
 
 
@@ -138,8 +137,7 @@ def node_components_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
         G.usable_lines(adjacency).select("id")
         .unionByName(edges.select(F.col("neighbour").alias("id")))
     )
-    scratch_root(spark)
-    return G.connected_components(edges, nodes, checkpoint=lambda df: df.checkpoint(eager=True))
+    return G.connected_components(edges, nodes)
 
 
 NODE_COMPONENTS_SQL = f"""

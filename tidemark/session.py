@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every tidemark session wants: adaptive execution (runtime join
 # strategy, partition coalescing, skew splitting), UTC session time, no UI.
@@ -70,3 +70,17 @@ def scratch_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the scratch root for one run of one job."""
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame, purpose: str = "round") -> DataFrame:
+    """Store ``df`` as a Parquet table in the shared scratch folder and read it back.
+
+    Iterative operators call this once per round so their plans stay the same
+    size however many rounds run, and a lost executor costs one round, not
+    the whole history. One job writes the table; reading it back is a plain
+    columnar scan.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
