@@ -273,3 +273,14 @@ SELECT position_id, amount, event_time FROM (
                             ORDER BY event_time DESC, amount DESC NULLS LAST) AS rn
   FROM stock_readings WHERE position_id IS NOT NULL AND event_time IS NOT NULL) WHERE rn = 1
 """
+
+
+def registered_readings_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of registered positions: together with orphan_readings, the whole table."""
+    return S.registered_readings(*_both(spark, tables_dir))
+
+
+REGISTERED_READINGS_SQL = """
+SELECT position_id, amount, event_time FROM stock_readings r
+WHERE EXISTS (SELECT 1 FROM stock_positions p WHERE p.position_id = r.position_id)
+"""
