@@ -23,6 +23,8 @@ TEXT = ["1 2 3", "1 4", "2 1 1", "3", "4 1 ", "5  1", "# comment", "", " 6 1"]
 def test_degrees_count_tokens(spark):
     got = {r.id: r.connections for r in G.node_degrees(lines(spark, TEXT)).collect()}
     assert got == {1: 3, 2: 2, 3: 0, 4: 2, 5: 2}
+    tight = {r.id: r.connections for r in G.node_degrees(lines(spark, TEXT), skip_empty_tokens=True).collect()}
+    assert tight == {1: 3, 2: 2, 3: 0, 4: 1, 5: 1}
 
 
 def test_edges_keep_digit_tokens(spark):

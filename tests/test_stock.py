@@ -136,6 +136,14 @@ def test_forecast_follows_trend(spark):
     assert got == {1: D("20.00"), 2: D("4.00")}
 
 
+def test_backtest_holds_out_last_day(spark):
+    rows = [(1, D(str(10 + d)), d * 86_400 + 10) for d in range(10)] + [(2, D("4.00"), 5), (3, D("1.00"), 5),
+                                                                         (3, D("9.00"), 86_405)]
+    got = {r.position_id: (r.actual_amount, r.forecast_amount, r.abs_error)
+           for r in S.stock_forecast_backtest(spark.createDataFrame(rows, STOCK_READINGS)).collect()}
+    assert got == {1: (D("19.00"), D("19.00"), D("0.00")), 3: (D("9.00"), D("1.00"), D("8.00"))}
+
+
 def _month_rows():
     # Made-up readings over three months, with a late row and a tie at equal time.
     jan, feb, mar = 1735689600, 1738368000, 1740787200

@@ -111,3 +111,19 @@ def test_customer_spend_stream(spark, workdir):
     full = spark.read.parquet(f"{tables}/order_lines.parquet")
     assert bag(J.read_customer_spend(spark, out)) == bag(customer_spend_from_lines(full))
     assert sorted(r.reason for r in J.read_unusable_lines(spark, out).collect()) == ["empty", "too_few_fields"]
+
+
+def test_batch_writer_lands_each_batch_once(spark, workdir):
+    import os
+
+    from tidemark.streaming.io import batch_writer, read_batches
+
+    path = f"{workdir}/log"
+    write = batch_writer(path)
+    rows = spark.createDataFrame([(1, D("1.00"), 5)], STOCK_READINGS)
+    write(rows, 0)
+    write(rows, 0)  # a replay of a batch that already committed
+    os.makedirs(f"{path}/batch_id=1/attempt=crashed/_temporary/0")  # a write that died mid-way
+    write(spark.createDataFrame([(2, D("2.00"), 6)], STOCK_READINGS), 1)
+    got = sorted(map(tuple, read_batches(spark, path, STOCK_READINGS).collect()))
+    assert got == [(1, D("1.00"), 5, 0), (2, D("2.00"), 6, 1)]

@@ -1,43 +1,46 @@
 """A current-stock table kept up to date by merging batches of readings.
 
-The store is a folder of snapshots, one per merged batch, named
-``batch=<label>``; each is the whole current table after that batch (one row
-per position, so its size follows the number of positions, not readings).
-A snapshot counts only once Spark's commit marker ``_SUCCESS`` is in it, so a
-run stopped mid-write resumes from the last complete snapshot. Merging keeps,
+The store is a folder of snapshots, one per merged batch, written to
+``batch=<label>/attempt=<id>``; each is the whole current table after that
+batch (one row per position, so its size follows the number of positions, not
+readings). A snapshot counts only once Spark's commit marker ``_SUCCESS`` is in
+it, so a run stopped mid-write resumes from the last complete snapshot and
+nothing is ever deleted. Merging keeps,
 per position, the reading with the greatest event_time and then the greatest
 amount, which makes every merge idempotent and order-independent.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import utc_month
 from tidemark.operators.stock import merge_current
 from tidemark.schemas import STOCK_READINGS
-from tidemark.sources.files import list_subfolders, path_exists, write_parquet
+from tidemark.sources.files import committed_attempts, write_parquet
 
-_PREFIX = "batch="
+_KEY = "batch"
 CURRENT_COLUMNS = ["position_id", "amount", "event_time"]
 
 
+def _snapshots(spark: SparkSession, store_dir: str) -> dict[str, str]:
+    return committed_attempts(spark, store_dir, _KEY)
+
+
 def completed_batches(spark: SparkSession, store_dir: str) -> list[str]:
     """Labels of the batches whose snapshot finished writing, in merge order."""
-    return [
-        name[len(_PREFIX):]
-        for name in list_subfolders(spark, store_dir)
-        if name.startswith(_PREFIX) and path_exists(spark, f"{store_dir}/{name}/_SUCCESS")
-    ]
+    return sorted(_snapshots(spark, store_dir))
 
 
 def current_table(spark: SparkSession, store_dir: str) -> DataFrame:
     """The latest complete snapshot, or an empty table."""
-    done = completed_batches(spark, store_dir)
-    if not done:
+    snapshots = _snapshots(spark, store_dir)
+    if not snapshots:
         return spark.createDataFrame([], STOCK_READINGS)
-    return spark.read.parquet(f"{store_dir}/{_PREFIX}{done[-1]}").select(*CURRENT_COLUMNS)
+    return spark.read.parquet(snapshots[max(snapshots)]).select(*CURRENT_COLUMNS)
 
 
 def apply_batch(spark: SparkSession, store_dir: str, label: str, batch: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ def apply_batch(spark: SparkSession, store_dir: str, label: str, batch: DataFram
     a new label writes an identical table.
     """
     merged = merge_current(current_table(spark, store_dir), batch)
-    target = f"{store_dir}/{_PREFIX}{label}"
+    target = f"{store_dir}/{_KEY}={label}/attempt={uuid.uuid4().hex}"
     write_parquet(merged.select(*CURRENT_COLUMNS), target)
     return spark.read.parquet(target).select(*CURRENT_COLUMNS)
 

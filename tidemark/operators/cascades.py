@@ -175,7 +175,9 @@ def ranked_messages(
 ) -> DataFrame:
     """Counts with the author's names and the message text, most retweeted first.
 
-    Both lookups are required; repeated directory ids repeat rows.
+    Both lookups are required; repeated directory ids repeat rows. Ties are
+    ordered by author and message, which also keeps the range partitioning of
+    the sort even when most messages share a small count.
     """
     return (
         counts.join(user_dir.select("user_id", "first_name", "last_name"), "user_id")
@@ -188,7 +190,7 @@ def ranked_messages(
             "text",
             F.col("total_number_retweets").cast("int").alias("total_number_retweets"),
         )
-        .orderBy(F.desc("total_number_retweets"))
+        .orderBy(F.desc("total_number_retweets"), "user_id", "message_id")
     )
 
 
@@ -261,7 +263,7 @@ def named_ranked_users(
         .select(
             "user_id", "first_name", "last_name", "message_id", "text", "total_number_retweets"
         )
-        .orderBy(F.desc("total_number_retweets"))
+        .orderBy(F.desc("total_number_retweets"), "user_id", "message_id")
     )
 
 
@@ -403,14 +405,14 @@ def dangling_retweets(messages: DataFrame, retweets: DataFrame) -> DataFrame:
     )
 
 
-def cascade_reach(messages: DataFrame, retweets: DataFrame) -> DataFrame:
-    """Distinct users reached from each author at any depth, and the deepest wave.
+def cascade_levels(messages: DataFrame, retweets: DataFrame) -> DataFrame:
+    """``(user_id, message_id, node, depth)``: every user reachable from an author, at its BFS depth.
 
     Breadth-first search over distinct edges, all messages at once: each round
     joins the newest frontier with the edges, drops users already visited and
-    stops when no new user is found. Edges and every frontier are checkpointed,
-    so each round's plan is a join of stored tables and the visited set is a
-    union of stored frontiers.
+    stops when no new user is found. Edges and every frontier are stored as
+    tables, so each round's plan is a join of stored tables and the visited
+    set is a union of stored frontiers. The author is at depth 0.
     """
     edges = cut_lineage(
         retweets.where(
@@ -431,28 +433,45 @@ def cascade_reach(messages: DataFrame, retweets: DataFrame) -> DataFrame:
     depth = 0
     while True:
         depth += 1
-        visited = levels[0]
-        for level in levels[1:]:
-            visited = visited.unionByName(level)
         reached = (
             frontier.join(edges, ["node", "message_id"])
             .select("user_id", "message_id", F.col("next_node").alias("node"))
             .distinct()
-            .join(visited.select("user_id", "message_id", "node"), ["user_id", "message_id", "node"], "left_anti")
+            .join(_union(levels).select("user_id", "message_id", "node"), ["user_id", "message_id", "node"], "left_anti")
             .withColumn("depth", F.lit(depth))
         )
         frontier = cut_lineage(reached)
         if frontier.isEmpty():
             break
         levels.append(frontier)
-    visited = levels[0]
-    for level in levels[1:]:
-        visited = visited.unionByName(level)
+    return _union(levels)
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def cascade_reach(messages: DataFrame, retweets: DataFrame) -> DataFrame:
+    """Distinct users reached from each author at any depth, and the deepest wave."""
     return (
-        visited.where(F.col("node") != F.col("user_id"))
+        cascade_levels(messages, retweets)
+        .where(F.col("node") != F.col("user_id"))
         .groupBy("user_id", "message_id")
         .agg(
             F.count(F.lit(1)).alias("reached"),
             F.max("depth").cast("int").alias("max_depth"),
         )
     )
+
+
+def cascade_depth_profile(messages: DataFrame, retweets: DataFrame) -> DataFrame:
+    """Users first reached at each depth of each (author, message) cascade."""
+    return (
+        cascade_levels(messages, retweets)
+        .where(F.col("depth") > 0)
+        .groupBy("user_id", "message_id", F.col("depth").cast("int").alias("depth"))
+        .agg(F.count(F.lit(1)).alias("new_users"))
+    )

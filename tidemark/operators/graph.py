@@ -28,12 +28,19 @@ def usable_lines(adjacency: DataFrame) -> DataFrame:
     )
 
 
-def node_degrees(adjacency: DataFrame) -> DataFrame:
-    """Connections per node id: tokens after the first, summed over its lines."""
+def node_degrees(adjacency: DataFrame, skip_empty_tokens: bool = False) -> DataFrame:
+    """Connections per node id: tokens after the first, summed over its lines.
+
+    By default every token counts, so a doubled or trailing space adds one;
+    with ``skip_empty_tokens`` only non-empty tokens count.
+    """
+    tokens = F.col("tokens")
+    if skip_empty_tokens:
+        tokens = F.filter(tokens, lambda t: t != "")
     return (
         usable_lines(adjacency)
         .groupBy("id")
-        .agg(F.sum(F.size("tokens") - 1).cast("bigint").alias("connections"))
+        .agg(F.sum(F.size(tokens) - 1).cast("bigint").alias("connections"))
     )
 
 

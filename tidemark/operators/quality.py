@@ -12,8 +12,9 @@ from tidemark.sources.files import MissingColumnsError
 def table_profile(name: str, df: DataFrame, schema: T.StructType) -> DataFrame:
     """One row: row count, distinct rows, null and repeated first-column values, schema check.
 
-    Distinct rows and repeated keys are two aggregations, each pre-combined
-    per task before its shuffle.
+    One scan: rows are counted per distinct row, those counts regrouped by
+    the first column, and a final global aggregate reads both figures off
+    the (much smaller) regrouped table.
     """
     required = [f.name for f in schema.fields]
     missing = [c for c in required if c not in df.columns]
@@ -23,24 +24,18 @@ def table_profile(name: str, df: DataFrame, schema: T.StructType) -> DataFrame:
         (f.name, f.dataType) for f in schema.fields
     ]
     first = df.columns[0]
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_row.groupBy(first).agg(
+        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
     )
-    keys = df.groupBy(first).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.coalesce(F.sum(F.when(F.col(first).isNull(), F.col("_n"))), F.lit(0)).alias("null_first"),
-        F.count(F.when(F.col(first).isNotNull() & (F.col("_n") > 1), F.lit(1))).alias("repeated_first"),
-    )
-    return (
-        rows.withColumn("_one", F.lit(1))
-        .join(keys.withColumn("_one", F.lit(1)), "_one")
-        .select(
-            F.lit(name).alias("table"),
-            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-            F.col("distinct_rows").cast("bigint").alias("distinct_rows"),
-            F.col("null_first").cast("bigint").alias("null_first"),
-            F.col("repeated_first").cast("bigint").alias("repeated_first"),
-            F.lit(schema_ok).alias("schema_ok"),
-        )
+    return per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("_distinct"), F.lit(0)).cast("bigint").alias("distinct_rows"),
+        F.coalesce(F.sum(F.when(F.col(first).isNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias("null_first"),
+        F.count(F.when(F.col(first).isNotNull() & (F.col("_rows") > 1), F.lit(1))).cast("bigint").alias("repeated_first"),
+    ).select(
+        F.lit(name).alias("table"), "rows", "distinct_rows", "null_first", "repeated_first",
+        F.lit(schema_ok).alias("schema_ok"),
     )
 
 

@@ -383,44 +383,82 @@ def readings_with_timestamps(readings: DataFrame) -> DataFrame:
     )
 
 
-def stock_level_forecast(readings: DataFrame, history_days: int = 28) -> DataFrame:
-    """Next-day stock forecast per position from a linear trend of daily closes.
+def _daily_closes(readings: DataFrame) -> DataFrame:
+    return daily_stock_summary(readings).where(F.col("closing_amount").isNotNull()).select(
+        "position_id", "day", "closing_amount"
+    )
 
-    Takes the last ``history_days`` days that have a closing amount, fits a
-    least-squares line of closing amount against day number and extrapolates
-    one day past the last close; never below zero. With a single day the
-    forecast is that day's close. Per-position work runs on the daily summary,
-    which is at most one row per position and day.
-    """
-    daily = daily_stock_summary(readings).where(F.col("closing_amount").isNotNull())
+
+def _trend_fit(closes: DataFrame, history_days: int) -> DataFrame:
+    """Least-squares line of closing amount against day over each position's last days."""
     recent_first = Window.partitionBy("position_id").orderBy(F.desc("day"))
     recent = (
-        daily.withColumn("_n", F.row_number().over(recent_first))
+        closes.withColumn("_n", F.row_number().over(recent_first))
         .where(F.col("_n") <= history_days)
         .withColumn("_x", F.unix_date("day").cast("double"))
         .withColumn("_y", F.col("closing_amount").cast("double"))
     )
-    fit = recent.groupBy("position_id").agg(
+    return recent.groupBy("position_id").agg(
         F.max("day").alias("last_day"),
         F.max_by("closing_amount", "day").alias("last_amount"),
         F.count(F.lit(1)).alias("days_used"),
         F.regr_slope("_y", "_x").alias("_slope"),
         F.regr_intercept("_y", "_x").alias("_intercept"),
     )
-    next_day = F.date_add("last_day", 1)
-    trend = F.col("_intercept") + F.col("_slope") * F.unix_date(next_day).cast("double")
+
+
+def _predict(day: F.Column) -> F.Column:
+    """Trend value at ``day`` (never below zero); the last close when there is no trend."""
+    trend = F.col("_intercept") + F.col("_slope") * F.unix_date(day).cast("double")
     estimate = F.when(F.col("_slope").isNull(), F.col("last_amount").cast("double")).otherwise(trend)
+    return F.greatest(estimate, F.lit(0.0)).cast("decimal(18,2)")
+
+
+def stock_level_forecast(readings: DataFrame, history_days: int = 28) -> DataFrame:
+    """Next-day stock forecast per position from a linear trend of daily closes.
+
+    Takes the last ``history_days`` days that have a closing amount, fits a
+    least-squares line of closing amount against day number and extrapolates
+    one day past the last close; never below zero. With a single day the
+    forecast is that day's close. Per-position work runs on the daily summary,
+    which is at most one row per position and day.
+    """
+    fit = _trend_fit(_daily_closes(readings), history_days)
+    next_day = F.date_add("last_day", 1)
     return fit.select(
         "position_id",
         "last_day",
         "last_amount",
         next_day.alias("forecast_day"),
-        F.greatest(estimate, F.lit(0.0)).cast("decimal(18,2)").alias("forecast_amount"),
+        _predict(next_day).alias("forecast_amount"),
         "days_used",
         F.coalesce(F.col("_slope"), F.lit(0.0)).alias("slope_per_day"),
     )
 
 
+def stock_forecast_backtest(readings: DataFrame, history_days: int = 28) -> DataFrame:
+    """Held-out accuracy of the forecast: each position's last closing day predicted from the days before.
+
+    Positions with a single closing day have no history and give no row.
+    """
+    closes = _daily_closes(readings)
+    target = closes.groupBy("position_id").agg(F.max("day").alias("target_day"))
+    history = closes.join(target, "position_id").where(F.col("day") < F.col("target_day")).drop("target_day")
+    actual = closes.join(target, "position_id").where(F.col("day") == F.col("target_day")).select(
+        "position_id", "target_day", F.col("closing_amount").alias("actual_amount")
+    )
+    predicted = _trend_fit(history, history_days).join(actual, "position_id")
+    forecast = _predict(F.col("target_day"))
+    return predicted.select(
+        "position_id",
+        "target_day",
+        "actual_amount",
+        forecast.alias("forecast_amount"),
+        F.abs(forecast - F.col("actual_amount")).cast("decimal(18,2)").alias("abs_error"),
+        "days_used",
+    )
+
+
 def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert readings into a current-stock table keyed by position.
 

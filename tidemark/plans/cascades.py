@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import cascades as C
+from tidemark.operators.sketches import approx_distinct, heavy_hitters
 from tidemark.sources.tables import read_table, read_tables
 
 
@@ -232,6 +233,30 @@ FROM bfs WHERE node <> user_id GROUP BY user_id, message_id
 """
 
 
+def cascade_depth_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    messages, retweets = read_tables(spark, tables_dir, "messages", "retweets")
+    return C.cascade_depth_profile(messages, retweets)
+
+
+CASCADE_DEPTH_PROFILE_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT user_id, subscriber_id, message_id FROM retweets
+  WHERE user_id IS NOT NULL AND subscriber_id IS NOT NULL AND message_id IS NOT NULL),
+roots AS (SELECT DISTINCT user_id, message_id FROM messages
+          WHERE user_id IS NOT NULL AND message_id IS NOT NULL),
+bfs(user_id, message_id, node, depth) USING KEY (user_id, message_id, node) AS (
+  SELECT user_id, message_id, user_id, 0 FROM roots
+  UNION
+  SELECT b.user_id, b.message_id, e.subscriber_id, b.depth + 1
+  FROM bfs b JOIN e ON e.user_id = b.node AND e.message_id = b.message_id
+  LEFT JOIN recurring.bfs v ON v.user_id = b.user_id AND v.message_id = b.message_id
+       AND v.node = e.subscriber_id
+  WHERE v.node IS NULL)
+SELECT user_id, message_id, CAST(depth AS INTEGER) AS depth, CAST(count(*) AS BIGINT) AS new_users
+FROM bfs WHERE depth > 0 GROUP BY user_id, message_id, depth
+"""
+
+
 def user_retweet_activity_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.user_retweet_activity(read_table(spark, tables_dir, "retweets"))
 
@@ -289,13 +314,9 @@ WHERE r.message_id IS NULL
 
 
 def approx_distinct_retweeters_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidemark.operators.sketches import approx_distinct
-
     retweets = read_table(spark, tables_dir, "retweets")
     return approx_distinct(retweets, "message_id", "subscriber_id", name="distinct_retweeters")
 
 
 def approx_top_retweeted_messages_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidemark.operators.sketches import heavy_hitters
-
     return heavy_hitters(read_table(spark, tables_dir, "retweets"), "message_id")

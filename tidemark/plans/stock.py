@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.jobs.stock_store import upsert_monthly
 from tidemark.operators import stock as S
+from tidemark.session import fresh_folder
 from tidemark.sources.tables import read_table, read_tables
 
 # Cut-off for the staleness report: 2025-07-01 00:00:00 UTC.
@@ -258,11 +260,12 @@ def stock_level_forecast_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return S.stock_level_forecast(_readings(spark, tables_dir))
 
 
+def stock_forecast_backtest_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.stock_forecast_backtest(_readings(spark, tables_dir))
+
+
 def current_stock_upsert_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly batches of the readings merged into a fresh store under the scratch folder."""
-    from tidemark.jobs.stock_store import upsert_monthly
-    from tidemark.session import fresh_folder
-
     return upsert_monthly(spark, _readings(spark, tables_dir), fresh_folder(spark, "current-stock"))
 
 

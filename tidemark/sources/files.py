@@ -167,3 +167,25 @@ def require_paths(spark: SparkSession, paths: list[str]) -> None:
     missing = [p for p in paths if not path_exists(spark, p)]
     if missing:
         raise FileNotFoundError(f"missing input: {', '.join(missing)}")
+
+
+def committed_attempts(spark: SparkSession, path: str, key: str, only: str | None = None) -> dict[str, str]:
+    """For a folder laid out as ``path/<key>=<value>/attempt=<id>``, the first
+    committed attempt (one holding Spark's ``_SUCCESS`` marker) of each value.
+
+    A failed write leaves only Spark's hidden ``_temporary`` folder behind, so
+    uncommitted attempts hold no visible data and are simply passed over.
+    With ``only``, just that value is looked up.
+    """
+    chosen: dict[str, str] = {}
+    prefix = f"{key}="
+    names = [f"{prefix}{only}"] if only is not None else list_subfolders(spark, path)
+    for name in names:
+        if not name.startswith(prefix):
+            continue
+        for attempt in list_subfolders(spark, f"{path}/{name}"):
+            folder = f"{path}/{name}/{attempt}"
+            if attempt.startswith("attempt=") and path_exists(spark, f"{folder}/_SUCCESS"):
+                chosen.setdefault(name[len(prefix):], folder)
+                break
+    return chosen

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.sources.files import path_exists
+from tidemark.sources.files import committed_attempts, path_exists
 from tidemark.sources.tables import table_path
 
 BATCH_COLUMN = "batch_id"
@@ -44,14 +45,21 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing batch ``n`` to ``path/batch_id=n``.
+    """A ``foreachBatch`` function writing batch ``n`` under ``path/batch_id=n``.
 
-    A replayed batch (after a failure) replaces its earlier attempt, so each
-    batch lands exactly once.
+    Each attempt writes its own ``attempt=<id>`` folder. A batch replayed after
+    a failure is skipped when an earlier attempt already committed, and
+    readers take one committed attempt per batch, so every batch lands exactly
+    once and nothing is ever deleted.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        spark = batch.sparkSession
+        if str(batch_id) in committed_attempts(spark, path, BATCH_COLUMN, only=str(batch_id)):
+            return
+        batch.write.mode("errorifexists").parquet(
+            f"{path}/{BATCH_COLUMN}={batch_id}/attempt={uuid.uuid4().hex}"
+        )
 
     return write
 
@@ -81,11 +89,16 @@ def run(queries: list[StreamingQuery]) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows written by ``batch_writer`` with their batch id."""
+    """All rows written by ``batch_writer``, one committed attempt per batch, with the batch id."""
     with_batch = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    if not path_exists(spark, path):
+    folders = committed_attempts(spark, path, BATCH_COLUMN)
+    if not folders:
         return spark.createDataFrame([], with_batch)
-    return spark.read.schema(with_batch).parquet(path)
+    return (
+        spark.read.schema(schema)
+        .parquet(*folders.values())
+        .withColumn(BATCH_COLUMN, F.regexp_extract(F.col("_metadata.file_path"), BATCH_COLUMN + r"=(\d+)/", 1).cast("bigint"))
+    )
 
 
 def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
