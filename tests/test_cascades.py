@@ -1,4 +1,4 @@
-"""Retweet cascades: the reference's four golden cases, edge cases and laws."""
+"""Retweet cascades: golden cascades, edge cases of path counting, and laws."""
 
 from collections import Counter, defaultdict, deque
 

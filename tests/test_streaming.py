@@ -17,6 +17,10 @@ def add_file(spark, tables, name, rows, schema):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tables}/{name}.parquet")
 
 
+def one_file_at_a_time(spark, tables, name, schema):
+    return stream_table(spark, tables, name, schema, max_files_per_trigger=1)
+
+
 def bag(df):
     return sorted(map(tuple, df.collect()), key=str)
 
@@ -34,10 +38,9 @@ def test_current_amounts_restart(spark, workdir):
     tables, out = f"{workdir}/tables", f"{workdir}/out"
     for rows in READING_FILES[:2]:
         add_file(spark, tables, "stock_readings", rows, STOCK_READINGS)
-    src = lambda: stream_table(spark, tables, "stock_readings", STOCK_READINGS, max_files_per_trigger=1)
-    run(J.start_current_amounts(src(), out))
+    run(J.start_current_amounts(one_file_at_a_time(spark, tables, "stock_readings", STOCK_READINGS), out))
     add_file(spark, tables, "stock_readings", READING_FILES[2], STOCK_READINGS)
-    run(J.start_current_amounts(src(), out))
+    run(J.start_current_amounts(one_file_at_a_time(spark, tables, "stock_readings", STOCK_READINGS), out))
     full = spark.read.parquet(f"{tables}/stock_readings.parquet")
     assert bag(J.read_current_amounts(spark, out)) == bag(S.current_reading(full))
 
@@ -46,12 +49,11 @@ def test_amount_stats_restart_counts_once(spark, workdir):
     tables, out = f"{workdir}/tables", f"{workdir}/out"
     positions = spark.createDataFrame(POSITIONS, STOCK_POSITIONS)
     add_file(spark, tables, "stock_readings", READING_FILES[0], STOCK_READINGS)
-    src = lambda: stream_table(spark, tables, "stock_readings", STOCK_READINGS, max_files_per_trigger=1)
-    run(J.start_amount_stats_by_product(src(), positions, out))
-    run(J.start_amount_stats_by_product(src(), positions, out))
+    run(J.start_amount_stats_by_product(one_file_at_a_time(spark, tables, "stock_readings", STOCK_READINGS), positions, out))
+    run(J.start_amount_stats_by_product(one_file_at_a_time(spark, tables, "stock_readings", STOCK_READINGS), positions, out))
     for rows in READING_FILES[1:]:
         add_file(spark, tables, "stock_readings", rows, STOCK_READINGS)
-    run(J.start_amount_stats_by_product(src(), positions, out))
+    run(J.start_amount_stats_by_product(one_file_at_a_time(spark, tables, "stock_readings", STOCK_READINGS), positions, out))
     full = spark.read.parquet(f"{tables}/stock_readings.parquet")
     assert bag(J.read_amount_stats_by_product(spark, out)) == bag(S.amount_stats_by_product(positions, full))
 
@@ -62,14 +64,13 @@ def test_dedup_orphans_and_hours(spark, workdir):
         add_file(spark, tables, "stock_readings", rows, STOCK_READINGS)
     positions = spark.createDataFrame(POSITIONS, STOCK_POSITIONS)
     full = spark.read.parquet(f"{tables}/stock_readings.parquet")
-    src = lambda: stream_table(spark, tables, "stock_readings", STOCK_READINGS, max_files_per_trigger=1)
-    run(J.start_dedup_readings(src(), f"{workdir}/dedup"))
-    run(J.start_dedup_readings(src(), f"{workdir}/dedup"))
+    run(J.start_dedup_readings(one_file_at_a_time(spark, tables, "stock_readings", STOCK_READINGS), f"{workdir}/dedup"))
+    run(J.start_dedup_readings(one_file_at_a_time(spark, tables, "stock_readings", STOCK_READINGS), f"{workdir}/dedup"))
     assert bag(J.read_dedup_readings(spark, f"{workdir}/dedup")) == bag(S.dedup_readings(full))
-    run(J.start_orphan_routing(src(), positions, f"{workdir}/orph"))
+    run(J.start_orphan_routing(one_file_at_a_time(spark, tables, "stock_readings", STOCK_READINGS), positions, f"{workdir}/orph"))
     assert bag(J.read_orphan_readings(spark, f"{workdir}/orph")) == bag(S.orphan_readings(positions, full))
     assert J.read_registered_readings(spark, f"{workdir}/orph").count() == S.registered_readings(positions, full).count()
-    run(J.start_hourly_reading_stats(src(), f"{workdir}/hours"))
+    run(J.start_hourly_reading_stats(one_file_at_a_time(spark, tables, "stock_readings", STOCK_READINGS), f"{workdir}/hours"))
     hours = {r.window_start.hour: (r.readings, r.total_amount) for r in J.read_hourly_reading_stats(spark, f"{workdir}/hours").collect()}
     assert hours == {0: (10, D("28.50")), 2: (1, D("7.00"))}
 
@@ -104,10 +105,9 @@ def test_customer_spend_stream(spark, workdir):
     # Made-up raw order lines split over two files.
     files = [[("1,2,3.00",), ("bad",), ("2,1,1.50",)], [("1,9,0.25",), ("",), ("1,9,0.25",)]]
     add_file(spark, tables, "order_lines", files[0], ORDER_LINES)
-    src = lambda: stream_table(spark, tables, "order_lines", ORDER_LINES, max_files_per_trigger=1)
-    run(J.start_customer_spend(src(), out))
+    run(J.start_customer_spend(one_file_at_a_time(spark, tables, "order_lines", ORDER_LINES), out))
     add_file(spark, tables, "order_lines", files[1], ORDER_LINES)
-    run(J.start_customer_spend(src(), out))
+    run(J.start_customer_spend(one_file_at_a_time(spark, tables, "order_lines", ORDER_LINES), out))
     full = spark.read.parquet(f"{tables}/order_lines.parquet")
     assert bag(J.read_customer_spend(spark, out)) == bag(customer_spend_from_lines(full))
     assert sorted(r.reason for r in J.read_unusable_lines(spark, out).collect()) == ["empty", "too_few_fields"]

@@ -124,41 +124,39 @@ def wave_paths(messages: DataFrame, retweets: DataFrame, max_depth: int) -> Data
     Path counts are propagated level by level over the frontier
     ``(author, message, node) -> paths``: each level is one join with the edge
     multiplicities and one aggregation, so the frontier never holds more than
-    one row per node reached in a message.
+    one row per node reached in a message. Edges and each frontier are stored
+    once, so every level is computed exactly once.
     """
-    edges = edge_counts(retweets)
-    frontier = (
-        edges.join(authored(messages), ["user_id", "message_id"])
-        .select(
-            "user_id",
-            "message_id",
-            F.col("subscriber_id").alias("node"),
-            (F.col("edges") * F.col("copies")).alias("paths"),
-        )
+    edges = cut_lineage(edge_counts(retweets), "wave-edges")
+    step = edges.select(
+        F.col("user_id").alias("node"),
+        F.col("subscriber_id").alias("next_node"),
+        "message_id",
+        "edges",
+    )
+    frontier = edges.join(authored(messages), ["user_id", "message_id"]).select(
+        "user_id",
+        "message_id",
+        F.col("subscriber_id").alias("node"),
+        (F.col("edges") * F.col("copies")).alias("paths"),
     )
     levels = []
     for depth in range(1, max_depth + 1):
         if depth > 1:
-            step = edges.select(
-                F.col("user_id").alias("node"),
-                F.col("subscriber_id").alias("next_node"),
-                "message_id",
-                "edges",
-            )
             frontier = (
-                frontier.join(step, ["node", "message_id"])
+                frontier.where(F.col("node").isNotNull())
+                .join(step, ["node", "message_id"])
                 .groupBy("user_id", "message_id", F.col("next_node").alias("node"))
                 .agg(F.sum(F.col("paths") * F.col("edges")).alias("paths"))
             )
+        if depth < max_depth:
+            frontier = cut_lineage(frontier, "wave-frontier")
         levels.append(
             frontier.groupBy("user_id", "message_id")
             .agg(F.sum("paths").alias("paths"))
             .withColumn("depth", F.lit(depth))
         )
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out.select("user_id", "message_id", F.col("depth").cast("int"), "paths")
+    return _union(levels).select("user_id", "message_id", F.col("depth").cast("int"), "paths")
 
 
 def third_wave_paths(messages: DataFrame, retweets: DataFrame) -> DataFrame:
