@@ -4,6 +4,7 @@ from collections import Counter
 from decimal import Decimal as D
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 
 from tidemark.jobs.stock_store import apply_batch, current_table, upsert_monthly
@@ -175,3 +176,23 @@ def test_current_amounts_plan_limits_before_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan
     scan = df._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters: [IsNotNull(position_id)]" in scan
+
+
+def test_amount_quantiles_on_a_large_group(spark):
+    n = 40_000
+    readings = spark.range(n).select(
+        (F.col("id") % 3).alias("position_id"),
+        ((F.col("id") * 7919 % 100_003) / 100).cast("decimal(18,2)").alias("amount"),
+        F.col("id").alias("event_time"),
+    )
+    positions = spark.createDataFrame([(0, "W", "P", 0), (1, "W", "P", 0), (2, "W", "Q", 0), (2, "W", "Q", 0)],
+                                      STOCK_POSITIONS)
+    got = {(r.warehouse, r.product): (r.p50, r.p90) for r in S.approx_amount_quantiles(positions, readings).collect()}
+    amounts = readings.select("position_id", "amount").collect()
+    for (w, p), ids in {("W", "P"): [0, 1], ("W", "Q"): [2, 2]}.items():
+        values = sorted(a for pid in ids for (q, a) in amounts if q == pid)
+        for quantile, value in zip((0.5, 0.9), got[(w, p)]):
+            target = -(-int(quantile * len(values) * 1000) // 1000)
+            lo = values.index(value) + 1
+            hi = len(values) - values[::-1].index(value)
+            assert max(lo - target, target - hi, 0) <= 0.01 * len(values)

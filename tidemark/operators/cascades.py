@@ -364,7 +364,9 @@ def messages_without_retweets(messages: DataFrame, retweets: DataFrame) -> DataF
     posts = messages.where(
         F.col("user_id").isNotNull() & F.col("message_id").isNotNull()
     ).select("user_id", "message_id").distinct()
-    direct = retweets.select("user_id", "message_id")
+    # Distinct pairs: the map-side partial aggregate collapses a viral message
+    # to one row per task before the shuffle of the anti-join's right side.
+    direct = retweets.select("user_id", "message_id").distinct()
     other = (
         retweets.where(F.col("message_id").isNotNull())
         .groupBy("message_id")

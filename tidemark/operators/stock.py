@@ -156,25 +156,39 @@ def amount_stats_rollup(positions: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def approx_amount_quantiles(
-    positions: DataFrame, readings: DataFrame, accuracy: int = 10_000
+    positions: DataFrame, readings: DataFrame, sketch_size: int = 1000
 ) -> DataFrame:
     """Approximate median and 90th percentile of amounts per (warehouse, product).
 
-    Mergeable quantile sketches (rank error at most n / accuracy) are built
-    per task and merged, so a large group is never gathered in one place.
+    Amounts (in cents) are summarised per position in a mergeable KLL quantile
+    sketch, a partial aggregate that never gathers a position's readings in one
+    task. The per-position sketches, one row per position, are joined to the
+    register and merged per (warehouse, product); a position registered twice
+    contributes its sketch twice, as its readings pair twice. With the default
+    size the rank error stays well below 1% of n, and groups smaller than the
+    sketch are exact.
     """
-    amounts = _known(readings).where(F.col("amount").isNotNull()).select("position_id", "amount")
-    pairs = positions.select("position_id", "warehouse", "product").join(amounts, "position_id")
-    q = F.percentile_approx("amount", [0.5, 0.9], accuracy)
-    return (
-        pairs.groupBy("warehouse", "product")
-        .agg(q.alias("q"))
-        .select(
-            "warehouse", "product",
-            F.col("q")[0].cast("decimal(18,2)").alias("p50"),
-            F.col("q")[1].cast("decimal(18,2)").alias("p90"),
-        )
+    cents = (F.col("amount") * 100).cast("bigint")
+    sketches = (
+        _known(readings)
+        .where(F.col("amount").isNotNull())
+        .groupBy("position_id")
+        .agg(F.kll_sketch_agg_bigint(cents, sketch_size).alias("sketch"))
     )
+    merged = (
+        positions.select("position_id", "warehouse", "product")
+        .join(sketches, "position_id")
+        .groupBy("warehouse", "product")
+        .agg(F.kll_merge_agg_bigint("sketch", sketch_size).alias("sketch"))
+    )
+    return merged.select(
+        "warehouse", "product", _cents_quantile(0.5).alias("p50"), _cents_quantile(0.9).alias("p90")
+    )
+
+
+def _cents_quantile(q: float) -> F.Column:
+    cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(q))
+    return (cents.cast("decimal(20,0)") / 100).cast("decimal(18,2)")
 
 
 def position_register_latest(positions: DataFrame) -> DataFrame:
