@@ -127,3 +127,21 @@ def test_batch_writer_lands_each_batch_once(spark, workdir):
     write(spark.createDataFrame([(2, D("2.00"), 6)], STOCK_READINGS), 1)
     got = sorted(map(tuple, read_batches(spark, path, STOCK_READINGS).collect()))
     assert got == [(1, D("1.00"), 5, 0), (2, D("2.00"), 6, 1)]
+
+
+def test_change_log_compaction(spark, workdir):
+    import os
+
+    from tidemark.streaming.io import batch_writer, read_latest
+
+    schema = J.CURRENT_SCHEMA
+    path = f"{workdir}/log"
+    write = batch_writer(path, schema, ["position_id"], compact_every=2)
+    batches = [[(1, D("1.00"), 1)], [(2, D("2.00"), 2)], [(1, D("3.00"), 3)], [(3, D("4.00"), 4)], [(2, None, 5)]]
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, schema), i)
+    assert sorted(os.listdir(f"{path}/_snapshots")) == ["upto=1", "upto=3"]
+    got = sorted(map(tuple, read_latest(spark, path, schema, ["position_id"]).collect()), key=str)
+    assert got == [(1, D("3.00"), 3), (2, None, 5), (3, D("4.00"), 4)]
+    as_of_1 = sorted(map(tuple, read_latest(spark, path, schema, ["position_id"], upto=1).collect()))
+    assert as_of_1 == [(1, D("1.00"), 1), (2, D("2.00"), 2)]

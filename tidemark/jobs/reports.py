@@ -31,7 +31,8 @@ def customer_spend_lines_job(spark: SparkSession, lines_path: str, output_dir: s
     """
     require_paths(spark, [lines_path])
     parsed = parse_order_lines(read_text_lines(spark, lines_path))
-    write_parquet(parsed.where(F.col("reason").isNotNull()).select("value", "reason"), f"{output_dir}/unusable")
+    unusable = parsed.where(F.col("reason").isNotNull()).select("value", "reason")
+    write_parquet(unusable, f"{output_dir}/unusable")
     usable = parsed.where(F.col("reason").isNull()).select(
         "customer_id", F.col("price").alias("order_price")
     )

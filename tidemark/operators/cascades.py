@@ -437,7 +437,11 @@ def cascade_levels(messages: DataFrame, retweets: DataFrame) -> DataFrame:
             frontier.join(edges, ["node", "message_id"])
             .select("user_id", "message_id", F.col("next_node").alias("node"))
             .distinct()
-            .join(_union(levels).select("user_id", "message_id", "node"), ["user_id", "message_id", "node"], "left_anti")
+            .join(
+                _union(levels).select("user_id", "message_id", "node"),
+                ["user_id", "message_id", "node"],
+                "left_anti",
+            )
             .withColumn("depth", F.lit(depth))
         )
         frontier = cut_lineage(reached)

@@ -54,7 +54,8 @@ def friends_by_age_regression(people: DataFrame) -> DataFrame:
     slope = F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx")).otherwise(F.lit(0.0))
     r2 = F.when(
         F.col("vy") > 0,
-        F.when(F.col("vx") > 0, F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy"))).otherwise(F.lit(0.0)),
+        F.when(F.col("vx") > 0, F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy")))
+        .otherwise(F.lit(0.0)),
     )
     return fit.select(
         (F.col("my") - slope * F.col("mx")).alias("intercept"),

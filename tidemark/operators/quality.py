@@ -31,8 +31,12 @@ def table_profile(name: str, df: DataFrame, schema: T.StructType) -> DataFrame:
     return per_key.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum("_distinct"), F.lit(0)).cast("bigint").alias("distinct_rows"),
-        F.coalesce(F.sum(F.when(F.col(first).isNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias("null_first"),
-        F.count(F.when(F.col(first).isNotNull() & (F.col("_rows") > 1), F.lit(1))).cast("bigint").alias("repeated_first"),
+        F.coalesce(F.sum(F.when(F.col(first).isNull(), F.col("_rows"))), F.lit(0))
+        .cast("bigint")
+        .alias("null_first"),
+        F.count(F.when(F.col(first).isNotNull() & (F.col("_rows") > 1), F.lit(1)))
+        .cast("bigint")
+        .alias("repeated_first"),
     ).select(
         F.lit(name).alias("table"), "rows", "distinct_rows", "null_first", "repeated_first",
         F.lit(schema_ok).alias("schema_ok"),

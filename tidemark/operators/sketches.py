@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, key: str, value: str, lg_k: int = 12, name: str = "approx_distinct") -> DataFrame:
+def approx_distinct(
+    df: DataFrame, key: str, value: str, lg_k: int = 12, name: str = "approx_distinct"
+) -> DataFrame:
     """Approximate distinct non-null ``value`` count per non-null ``key``.
 
     HyperLogLog sketches (``2 ** lg_k`` buckets, about 1.6% relative error at

@@ -351,7 +351,9 @@ def daily_stock_summary(readings: DataFrame) -> DataFrame:
     )
 
 
-def stale_positions(positions: DataFrame, readings: DataFrame, cutoff: int, window_seconds: int = 7 * 86_400) -> DataFrame:
+def stale_positions(
+    positions: DataFrame, readings: DataFrame, cutoff: int, window_seconds: int = 7 * 86_400
+) -> DataFrame:
     """Registered positions with no reading in ``[cutoff - window, cutoff)``."""
     t = F.col("event_time")
     per_position = _known(readings).groupBy("position_id").agg(

@@ -107,7 +107,8 @@ WITH {_LINES_CTE},
 o AS (SELECT id, count(*) AS lines FROM u GROUP BY id),
 m AS (SELECT neighbour AS id, count(*) AS mentions FROM nb GROUP BY neighbour),
 ids AS (SELECT id FROM o UNION SELECT id FROM m)
-SELECT ids.id, CAST(coalesce(o.lines, 0) AS BIGINT) AS lines, CAST(coalesce(m.mentions, 0) AS BIGINT) AS mentions
+SELECT ids.id, CAST(coalesce(o.lines, 0) AS BIGINT) AS lines,
+       CAST(coalesce(m.mentions, 0) AS BIGINT) AS mentions
 FROM ids LEFT JOIN o ON o.id = ids.id LEFT JOIN m ON m.id = ids.id
 WHERE NOT EXISTS (SELECT 1 FROM node_names n WHERE n.id = ids.id)
 """

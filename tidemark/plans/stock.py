@@ -83,7 +83,8 @@ def amount_stats_rollup_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 
 AMOUNT_STATS_ROLLUP_SQL = """
-SELECT CASE grouping(p.warehouse, p.product) WHEN 0 THEN 'product' WHEN 1 THEN 'warehouse' ELSE 'all' END AS level,
+SELECT CASE grouping(p.warehouse, p.product)
+         WHEN 0 THEN 'product' WHEN 1 THEN 'warehouse' ELSE 'all' END AS level,
        p.warehouse, p.product, CAST(count(*) AS BIGINT) AS readings,
        max(r.amount) AS max_amount, min(r.amount) AS min_amount,
        CAST(sum(r.amount) AS DOUBLE) / count(r.amount) AS avg_amount

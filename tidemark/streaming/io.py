@@ -14,6 +14,9 @@ from tidemark.sources.files import committed_attempts, path_exists
 from tidemark.sources.tables import table_path
 
 BATCH_COLUMN = "batch_id"
+_BATCH_IN_PATH = BATCH_COLUMN + r"=(\d+)/"
+# Folder of compacted change-log snapshots (hidden from partition discovery).
+_SNAPSHOTS = "_snapshots"
 
 
 def stream_table(
@@ -44,26 +47,48 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
-def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
+def batch_writer(
+    path: str,
+    schema: T.StructType | None = None,
+    keys: list[str] | None = None,
+    compact_every: int | None = None,
+) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing batch ``n`` under ``path/batch_id=n``.
 
     Each attempt writes its own ``attempt=<id>`` folder. A batch replayed after
     a failure is skipped when an earlier attempt already committed, and
     readers take one committed attempt per batch, so every batch lands exactly
     once and nothing is ever deleted.
+
+    For change logs (update-mode results keyed by ``keys``), ``compact_every``
+    stores a snapshot of the current table after every that many batches, so
+    reading the current table never scans more than one snapshot and the
+    batches after it.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if str(batch_id) in committed_attempts(spark, path, BATCH_COLUMN, only=str(batch_id)):
-            return
-        batch.write.mode("errorifexists").parquet(
-            f"{path}/{BATCH_COLUMN}={batch_id}/attempt={uuid.uuid4().hex}"
-        )
+        if str(batch_id) not in committed_attempts(spark, path, BATCH_COLUMN, only=str(batch_id)):
+            batch.write.mode("errorifexists").parquet(
+                f"{path}/{BATCH_COLUMN}={batch_id}/attempt={uuid.uuid4().hex}"
+            )
+        if compact_every and schema is not None and keys and (batch_id + 1) % compact_every == 0:
+            compact(spark, path, schema, keys, batch_id)
 
     return write
 
 
+def compact(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], upto: int) -> None:
+    """Store the current table as of batch ``upto`` as a snapshot (once)."""
+    snapshots = f"{path}/{_SNAPSHOTS}"
+    if str(upto) in committed_attempts(spark, snapshots, "upto", only=str(upto)):
+        return
+    current = read_latest(spark, path, schema, keys, upto=upto)
+    current.withColumn(BATCH_COLUMN, F.lit(upto).cast("bigint")).write.mode("errorifexists").parquet(
+        f"{snapshots}/upto={upto}/attempt={uuid.uuid4().hex}"
+    )
+
+
 def start(
     frame: DataFrame,
     checkpoint: str,
@@ -88,22 +113,46 @@ def run(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows written by ``batch_writer``, one committed attempt per batch, with the batch id."""
+def read_batches(
+    spark: SparkSession, path: str, schema: T.StructType, after: int = -1, upto: int | None = None
+) -> DataFrame:
+    """Rows written by ``batch_writer`` with batch ids in ``(after, upto]``, one committed
+    attempt per batch, with the batch id."""
     with_batch = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    folders = committed_attempts(spark, path, BATCH_COLUMN)
+    folders = [
+        folder
+        for batch, folder in committed_attempts(spark, path, BATCH_COLUMN).items()
+        if int(batch) > after and (upto is None or int(batch) <= upto)
+    ]
     if not folders:
         return spark.createDataFrame([], with_batch)
     return (
         spark.read.schema(schema)
-        .parquet(*folders.values())
-        .withColumn(BATCH_COLUMN, F.regexp_extract(F.col("_metadata.file_path"), BATCH_COLUMN + r"=(\d+)/", 1).cast("bigint"))
+        .parquet(*folders)
+        .withColumn(
+            BATCH_COLUMN,
+            F.regexp_extract(F.col("_metadata.file_path"), _BATCH_IN_PATH, 1).cast("bigint"),
+        )
     )
 
 
-def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The current table of an update-mode changelog: each key's row from its latest batch."""
-    log = read_batches(spark, path, schema)
+def read_latest(
+    spark: SparkSession, path: str, schema: T.StructType, keys: list[str], upto: int | None = None
+) -> DataFrame:
+    """The current table of an update-mode change log: each key's row from its latest batch.
+
+    Starts from the newest snapshot at or before ``upto`` (if any) and adds the
+    batches written after it.
+    """
+    with_batch = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+    snapshots = {
+        int(k): v
+        for k, v in committed_attempts(spark, f"{path}/{_SNAPSHOTS}", "upto").items()
+        if upto is None or int(k) <= upto
+    }
+    log = read_batches(spark, path, schema, after=max(snapshots, default=-1), upto=upto)
+    if snapshots:
+        log = spark.read.schema(with_batch).parquet(snapshots[max(snapshots)]).unionByName(log)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN))
     return (

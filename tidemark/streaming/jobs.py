@@ -21,6 +21,11 @@ from tidemark.schemas import STOCK_READINGS
 from tidemark.streaming.io import batch_writer, read_appended, read_batches, read_latest, start
 
 
+# Update-mode results store a compacted snapshot of the current table every
+# this many micro-batches, bounding what a reader scans.
+COMPACT_EVERY = 50
+
+
 def _ckpt(out: str, name: str) -> str:
     return f"{out}/_checkpoints/{name}"
 
@@ -44,7 +49,8 @@ def start_current_amounts(readings: DataFrame, out: str, once: bool = True) -> l
         .agg(F.max(F.struct(F.col("event_time").alias("t"), F.col("amount").alias("a"))).alias("m"))
         .select("position_id", F.col("m.a").alias("amount"), F.col("m.t").alias("event_time"))
     )
-    return [start(latest, _ckpt(out, "current"), "update", batch_writer(f"{out}/current"), once)]
+    writer = batch_writer(f"{out}/current", CURRENT_SCHEMA, ["position_id"], COMPACT_EVERY)
+    return [start(latest, _ckpt(out, "current"), "update", writer, once)]
 
 
 def read_current_amounts(spark: SparkSession, out: str) -> DataFrame:
@@ -87,15 +93,14 @@ def start_amount_stats_by_product(
             F.count("amount").alias("n_amounts"),
         )
     )
-    return [start(stats, _ckpt(out, "stats"), "update", batch_writer(f"{out}/stats"), once)]
+    writer = batch_writer(f"{out}/stats", PRODUCT_STATS_SCHEMA, ["warehouse", "product"], COMPACT_EVERY)
+    return [start(stats, _ckpt(out, "stats"), "update", writer, once)]
 
 
 def read_amount_stats_by_product(spark: SparkSession, out: str) -> DataFrame:
     latest = read_latest(spark, f"{out}/stats", PRODUCT_STATS_SCHEMA, ["warehouse", "product"])
-    return latest.select(
-        "warehouse", "product", "max_amount", "min_amount",
-        F.when(F.col("n_amounts") > 0, F.col("sum_amount").cast("double") / F.col("n_amounts")).alias("avg_amount"),
-    )
+    mean = F.when(F.col("n_amounts") > 0, F.col("sum_amount").cast("double") / F.col("n_amounts"))
+    return latest.select("warehouse", "product", "max_amount", "min_amount", mean.alias("avg_amount"))
 
 
 # First-wave retweet counts ----------------------------------------------------
@@ -118,7 +123,8 @@ def start_first_wave_counts(
         .groupBy("user_id", "message_id")
         .agg(F.sum("copies").alias("n"))
     )
-    return [start(counts, _ckpt(out, "first_wave"), "update", batch_writer(f"{out}/first_wave"), once)]
+    writer = batch_writer(f"{out}/first_wave", PAIR_COUNT_SCHEMA, ["user_id", "message_id"], COMPACT_EVERY)
+    return [start(counts, _ckpt(out, "first_wave"), "update", writer, once)]
 
 
 def read_first_wave_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -166,7 +172,8 @@ def start_retweet_totals(spark: SparkSession, out: str, once: bool = True) -> li
     """Stage 2: running path totals per (author, message) from stage 1's output stream."""
     paths = spark.readStream.schema(PATH_SCHEMA).parquet(f"{out}/paths")
     totals = paths.groupBy("user_id", "message_id").agg(F.sum("weight").alias("n"))
-    return [start(totals, _ckpt(out, "totals"), "update", batch_writer(f"{out}/totals"), once)]
+    writer = batch_writer(f"{out}/totals", PAIR_COUNT_SCHEMA, ["user_id", "message_id"], COMPACT_EVERY)
+    return [start(totals, _ckpt(out, "totals"), "update", writer, once)]
 
 
 def read_retweet_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -193,9 +200,10 @@ def start_customer_spend(lines: DataFrame, out: str, once: bool = True) -> list[
         .groupBy("customer_id")
         .agg(F.sum("price").alias("total_spent"))
     )
+    totals_writer = batch_writer(f"{out}/totals", SPEND_SCHEMA, ["customer_id"], COMPACT_EVERY)
     return [
         start(unusable, _ckpt(out, "unusable"), "append", f"{out}/unusable", once),
-        start(totals, _ckpt(out, "totals"), "update", batch_writer(f"{out}/totals"), once),
+        start(totals, _ckpt(out, "totals"), "update", totals_writer, once),
     ]
 
 
@@ -245,7 +253,8 @@ def start_hourly_reading_stats(readings: DataFrame, out: str, once: bool = True)
             "total_amount",
         )
     )
-    return [start(hourly, _ckpt(out, "hourly"), "update", batch_writer(f"{out}/hourly"), once)]
+    writer = batch_writer(f"{out}/hourly", HOURLY_SCHEMA, ["window_start"], COMPACT_EVERY)
+    return [start(hourly, _ckpt(out, "hourly"), "update", writer, once)]
 
 
 def read_hourly_reading_stats(spark: SparkSession, out: str) -> DataFrame:
