@@ -196,3 +196,32 @@ def test_amount_quantiles_on_a_large_group(spark):
             lo = values.index(value) + 1
             hi = len(values) - values[::-1].index(value)
             assert max(lo - target, target - hi, 0) <= 0.01 * len(values)
+
+
+def test_hot_position_join_can_be_split(spark, workdir):
+    # One position holds a third of the readings, spread over several input files.
+    readings = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("position_id"),
+        (F.col("id") % 100).cast("decimal(18,2)").alias("amount"),
+        F.col("id").alias("event_time"),
+    )
+    readings.repartition(8).write.parquet(f"{workdir}/r")
+    spark.range(0, 30_000, 2).select(F.col("id").alias("position_id")).repartition(8).write.parquet(f"{workdir}/p")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        positions = spark.read.parquet(f"{workdir}/p")
+        for df in (S.orphan_readings(positions, spark.read.parquet(f"{workdir}/r")),
+                   S.reading_outliers(spark.read.parquet(f"{workdir}/r"))):
+            df.collect()
+            assert "SortMergeJoin(skew=true)" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

@@ -384,24 +384,20 @@ def messages_without_retweets(messages: DataFrame, retweets: DataFrame) -> DataF
 
 
 def dangling_retweets(messages: DataFrame, retweets: DataFrame) -> DataFrame:
-    """Retweet rows that belong to no known message, with the reason."""
-    known = (
-        messages.where(F.col("message_id").isNotNull())
-        .select("message_id")
-        .distinct()
-        .withColumn("known", F.lit(True))
-    )
-    return (
-        retweets.join(known, "message_id", "left")
-        .where(F.col("known").isNull())
-        .select(
-            "user_id",
-            "subscriber_id",
-            "message_id",
-            F.when(F.col("message_id").isNull(), F.lit("null_message"))
-            .otherwise(F.lit("unknown_message"))
-            .alias("reason"),
-        )
+    """Retweet rows that belong to no known message, with the reason.
+
+    An anti-join against the raw message ids: repeated ids cannot repeat rows,
+    and with no aggregate on the right the join keeps the plain shape for
+    which adaptive execution splits a viral message's partition.
+    """
+    known = messages.where(F.col("message_id").isNotNull()).select("message_id")
+    return retweets.join(known, "message_id", "left_anti").select(
+        "user_id",
+        "subscriber_id",
+        "message_id",
+        F.when(F.col("message_id").isNull(), F.lit("null_message"))
+        .otherwise(F.lit("unknown_message"))
+        .alias("reason"),
     )
 
 

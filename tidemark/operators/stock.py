@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tidemark.functions.time import epoch_to_timestamp, hour_bucket, utc_day
+from tidemark.session import cut_lineage
 
 # Sorts after every real epoch-second time when negated times are compared.
 _LAST = 2**62
@@ -263,12 +264,22 @@ def warehouse_stock_totals(positions: DataFrame, readings: DataFrame) -> DataFra
 
 
 def reading_outliers(readings: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Readings more than ``threshold`` population deviations from their position's mean."""
+    """Readings more than ``threshold`` population deviations from their position's mean.
+
+    The per-position statistics (one row per position) are stored as a table
+    before the join, so the join reads two plain scans and adaptive execution
+    can split the partition of a position holding a large share of readings.
+    """
     amounts = _known(readings).where(F.col("amount").isNotNull())
-    stats = amounts.groupBy("position_id").agg(
-        F.avg(F.col("amount").cast("double")).alias("mean"),
-        F.stddev_pop(F.col("amount").cast("double")).alias("sd"),
-    ).where(F.col("sd") > 0)
+    stats = cut_lineage(
+        amounts.groupBy("position_id")
+        .agg(
+            F.avg(F.col("amount").cast("double")).alias("mean"),
+            F.stddev_pop(F.col("amount").cast("double")).alias("sd"),
+        )
+        .where(F.col("sd") > 0),
+        "position-stats",
+    )
     z = (F.col("amount").cast("double") - F.col("mean")) / F.col("sd")
     return (
         amounts.join(stats, "position_id")
@@ -369,22 +380,25 @@ def stale_positions(
 
 
 def orphan_readings(positions: DataFrame, readings: DataFrame) -> DataFrame:
-    """Readings of no registered position, with the reason."""
-    known = registered_ids(positions).withColumn("_registered", F.lit(True))
-    return (
-        readings.join(known, "position_id", "left")
-        .where(F.col("_registered").isNull())
-        .select(
-            "position_id", "amount", "event_time",
-            F.when(F.col("position_id").isNull(), F.lit("null_position"))
-            .otherwise(F.lit("unregistered")).alias("reason"),
-        )
+    """Readings of no registered position, with the reason.
+
+    An anti-join against the raw register: repeated ids on the right cannot
+    repeat rows, and with no aggregate on the right the join keeps the plain
+    shuffle-and-sort shape for which adaptive execution splits a hot
+    position's partition.
+    """
+    register = positions.where(F.col("position_id").isNotNull()).select("position_id")
+    return readings.join(register, "position_id", "left_anti").select(
+        "position_id", "amount", "event_time",
+        F.when(F.col("position_id").isNull(), F.lit("null_position"))
+        .otherwise(F.lit("unregistered")).alias("reason"),
     )
 
 
 def registered_readings(positions: DataFrame, readings: DataFrame) -> DataFrame:
     """Readings of registered positions: the complement of ``orphan_readings``."""
-    return readings.join(registered_ids(positions), "position_id", "left_semi")
+    register = positions.where(F.col("position_id").isNotNull()).select("position_id")
+    return readings.join(register, "position_id", "left_semi")
 
 
 def dedup_readings(readings: DataFrame) -> DataFrame:
