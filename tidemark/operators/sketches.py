@@ -81,11 +81,9 @@ def heavy_hitters(
         _misra_gries(column, capacity), "key bigint, est bigint"
     )
     merged = summaries.groupBy("key").agg(F.sum("est").alias("est"))
-    total = merged.where(F.col("key").isNull()).select(F.col("est").alias("n"), F.lit(1).alias("_one"))
+    # Total row count as a scalar subquery: evaluated once, no join.
+    total = merged.where(F.col("key").isNull()).select(F.sum("est")).scalar()
     return (
-        merged.where(F.col("key").isNotNull())
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("est") >= F.lit(threshold) * F.col("n"))
+        merged.where(F.col("key").isNotNull() & (F.col("est") >= F.lit(threshold) * total))
         .select(F.col("key").alias(column), F.col("est").alias("est_rows"))
     )

@@ -109,7 +109,7 @@ def customer_spend_segments(orders: DataFrame) -> DataFrame:
     """Segments customers by order count and total spend.
 
     Thresholds are the approximate 50th and 90th percentiles of each measure
-    over all customers (one small aggregate, joined back as a single row):
+    over all customers (one small aggregate, used as a scalar):
 
     * ``refund_heavy``: at least half of the customer's orders are refunds;
     * ``top``: total spend at or above the 90th percentile;
@@ -118,31 +118,29 @@ def customer_spend_segments(orders: DataFrame) -> DataFrame:
     * ``occasional``: everyone else, including customers without a priced order.
     """
     stats = customer_spend_stats(orders)
+    # The thresholds are one row, attached as a scalar subquery (evaluated once, no join).
     cuts = stats.agg(
-        F.percentile_approx("total_spent", [0.5, 0.9], 10_000).alias("_spend_q"),
-        F.percentile_approx("orders", [0.5, 0.9], 10_000).alias("_orders_q"),
-    ).withColumn("_one", F.lit(1))
+        F.struct(
+            F.percentile_approx("total_spent", [0.5, 0.9], 10_000).alias("spend"),
+            F.percentile_approx("orders", [0.5, 0.9], 10_000).alias("orders"),
+        )
+    ).scalar()
+    spend_q = cuts.getField("spend")
+    orders_q = cuts.getField("orders")
     segment = (
         F.when(
             (F.col("refunds") > 0) & (2 * F.col("refunds") >= F.col("orders")), F.lit("refund_heavy")
         )
-        .when(F.col("total_spent") >= F.col("_spend_q")[1], F.lit("top"))
-        .when(F.col("orders") >= F.col("_orders_q")[1], F.lit("loyal"))
-        .when(
-            (F.col("total_spent") >= F.col("_spend_q")[0]) | (F.col("orders") >= F.col("_orders_q")[0]),
-            F.lit("regular"),
-        )
+        .when(F.col("total_spent") >= spend_q[1], F.lit("top"))
+        .when(F.col("orders") >= orders_q[1], F.lit("loyal"))
+        .when((F.col("total_spent") >= spend_q[0]) | (F.col("orders") >= orders_q[0]), F.lit("regular"))
         .otherwise(F.lit("occasional"))
     )
-    return (
-        stats.withColumn("_one", F.lit(1))
-        .join(F.broadcast(cuts), "_one")
-        .select(
-            "customer_id", "orders", "refunds", "total_spent",
-            segment.alias("segment"),
-            F.col("_spend_q")[0].cast("decimal(28,2)").alias("median_spend"),
-            F.col("_orders_q")[0].cast("bigint").alias("median_orders"),
-        )
+    return stats.select(
+        "customer_id", "orders", "refunds", "total_spent",
+        segment.alias("segment"),
+        spend_q[0].cast("decimal(28,2)").alias("median_spend"),
+        orders_q[0].cast("bigint").alias("median_orders"),
     )
 
 
