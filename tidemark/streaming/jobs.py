@@ -1,6 +1,10 @@
 """Streaming jobs. Each ``start_*`` function starts the queries of one job and
 returns them; each ``read_*`` function reads the job's current result.
 
+Static sides that need an aggregation (message copies, distinct registered
+ids) are stored once when a job starts, so a micro-batch only scans them
+instead of re-aggregating the static table every trigger.
+
 Layout of ``out`` per job: result tables as named below, and one checkpoint
 folder per query under ``out/_checkpoints``. Restarting a job with the same
 ``out`` resumes from its checkpoints without counting any row twice.
@@ -18,6 +22,7 @@ from tidemark.operators.cascades import authored
 from tidemark.operators.spend import parse_order_lines
 from tidemark.operators.stock import registered_ids
 from tidemark.schemas import STOCK_READINGS
+from tidemark.session import cut_lineage
 from tidemark.streaming.io import batch_writer, read_appended, read_batches, read_latest, start
 
 
@@ -118,8 +123,9 @@ def start_first_wave_counts(
     retweets: DataFrame, messages: DataFrame, out: str, once: bool = True
 ) -> list[StreamingQuery]:
     """First-wave retweets per (author, message), against the fixed message table."""
+    posts = cut_lineage(authored(messages), "stream-static-posts")
     counts = (
-        retweets.join(authored(messages), ["user_id", "message_id"])
+        retweets.join(posts, ["user_id", "message_id"])
         .groupBy("user_id", "message_id")
         .agg(F.sum("copies").alias("n"))
     )
@@ -156,7 +162,7 @@ def start_retweet_paths(
     copies of its message row as weight.
     """
     edges = retweets.where(F.col("user_id").isNotNull() & F.col("message_id").isNotNull())
-    first = edges.join(authored(messages), ["user_id", "message_id"])
+    first = edges.join(cut_lineage(authored(messages), "stream-static-posts"), ["user_id", "message_id"])
     step = hops.where(F.col("user_id").isNotNull() & F.col("message_id").isNotNull()).select(
         F.col("user_id").alias("via_id"), F.col("message_id").alias("via_message")
     )
@@ -274,7 +280,9 @@ def start_orphan_routing(
     One query writes both tables per micro-batch, each batch replacing any
     earlier attempt of itself, so a restart never duplicates a row.
     """
-    known = registered_ids(positions).withColumn("_registered", F.lit(True))
+    known = cut_lineage(registered_ids(positions), "stream-static-register").withColumn(
+        "_registered", F.lit(True)
+    )
     flagged = readings.join(known, "position_id", "left").select(
         "position_id", "amount", "event_time",
         F.when(F.col("position_id").isNull(), F.lit("null_position"))
