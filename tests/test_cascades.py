@@ -212,3 +212,33 @@ def test_counts_plan_has_no_cross_product(spark, small_dir):
     plan = ranked_messages_from_tables(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_viral_message_join_can_be_split(spark, workdir):
+    from pyspark.sql import functions as F
+
+    # One message holds a third of the retweet rows, spread over several input files.
+    rows = spark.range(30_000).select(
+        (F.col("id") % 97).alias("user_id"),
+        F.col("id").alias("subscriber_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(5)).otherwise(F.col("id")).alias("message_id"),
+    )
+    rows.repartition(8).write.parquet(f"{workdir}/r")
+    spark.range(0, 30_000, 2).select(F.lit(1).cast("bigint").alias("user_id"), F.col("id").alias("message_id")) \
+        .repartition(8).write.parquet(f"{workdir}/m")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = C.dangling_retweets(spark.read.parquet(f"{workdir}/m"), spark.read.parquet(f"{workdir}/r"))
+        df.collect()
+        assert "SortMergeJoin(skew=true)" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
