@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import sized_broadcast, text_or_empty, words_of
+from tidemark.llm.common import SPACES, sized_broadcast, text_or_empty, words_of
 from tidemark.session import cut_lineage
 
 #: Lines in a document that have an order of their own.
@@ -29,15 +29,14 @@ def _word_hash(offset: int) -> str:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row for each line with a word: its document, number, words and the hash of its words."""
+    """One row for each line with a word: its document, number, text and the hash of its text."""
     return (
         docs.select(
             _document_order().alias("doc"),
             F.xxhash64("doc_id", text_or_empty()).alias("row_key"),
             F.posexplode(F.split(text_or_empty(), "\n")).alias("line_no", "line"))
-        .withColumn("words", words_of(F.col("line"))).drop("line")
-        .withColumn("n", F.size("words")).where("n > 0")
-        .withColumn("full", F.expr("xxhash64(words, n)"))
+        .where(F.translate("line", SPACES, "") != "")
+        .withColumn("full", F.xxhash64("line"))
         .withColumn("place", (F.col("doc") * F.lit(LINE_SLOTS).cast("decimal(11,0)") + F.col("line_no")).cast("decimal(38,0)"))
     )
 
@@ -45,9 +44,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """``row_key`` and ``line_no`` of each line that has an earlier equal or near line.
 
-    Lines are compared by their words, over the input as it is, not over what remains of it. Near
-    lines count from ``min_words`` words on; shorter ones must be equal. Lines without a word never
-    count. Rows with the same id and text are one document: their lines stay or go together.
+    Lines are compared over the input as it is, not over what remains of it. Near lines, compared by
+    their words, count from ``min_words`` words on; shorter ones must be equal. Lines without a word
+    never count. Rows with the same id and text are one document: their lines stay or go together.
     """
     lines = _lines(docs)
     # One word of difference leaves the first or the last half of the shorter line as it is.
@@ -58,7 +57,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
         for side in "ab" for less in (0, 1)
     }
     distinct = cut_lineage(
-        lines.select("full", "place", *[half.alias(name) for name, half in halves.items()])
+        lines.withColumn("words", words_of(F.col("line"))).withColumn("n", F.size("words"))
+        .select("full", "place", *[half.alias(name) for name, half in halves.items()])
         .groupBy("full").agg(F.min("place").alias("place"), F.max("place").alias("last"), *[F.min(name).alias(name) for name in halves]),
         "lines")
     parts = distinct.select("full", "place", F.explode(F.array(*halves)).alias("part")).where("part IS NOT NULL")
@@ -73,13 +73,12 @@ def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     # word is a running XOR up to it and, one position lower, from it on.
     texts = docs.select(_document_order().alias("doc"), text_or_empty().alias("text")).join(
         sized_broadcast(doubtful.groupBy("doc").agg(F.collect_list(F.struct("line_no", "full", "place")).alias("wanted"))), "doc")
-    wanted = (
+    wanted = cut_lineage(
         texts.select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-        .select("w.full", "w.place", words_of(F.expr("get(lines, w.line_no)")).alias("words"))
-        .withColumn("n", F.size("words")).where("n > 0 AND xxhash64(words, n) = full")
-        .dropDuplicates(["full"])
-        .withColumns({"whole": F.expr(_word_hash(0)), "shifted": F.expr(_word_hash(-1))})
-    )
+        .select("w.full", "w.place", F.expr("get(lines, w.line_no)").alias("line")).where("xxhash64(line) = full")
+        .dropDuplicates(["full"]).select("full", "place", words_of(F.col("line")).alias("words")), "doubtful-lines")
+    wanted = (
+        wanted.withColumn("n", F.size("words")).withColumns({"whole": F.expr(_word_hash(0)), "shifted": F.expr(_word_hash(-1))}))
     before = Window.partitionBy("full").orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     each = (
         wanted.select("full", "place", "n", "whole", "shifted", F.posexplode("words").alias("i", "word"))
