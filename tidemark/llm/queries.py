@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import fingerprints, line_dedup, mixing, packing, quality_classifier, quality_rules
+from tidemark.llm import fingerprints, line_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,6 +60,12 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules")
 
 
+def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents grouped by shared 3-word shingles: nine tenths of both sets together."""
+    linked = ngram_join.link_documents(_table(spark, tables_dir, "documents"), width=3, percent=90)
+    return linked.select("doc_id", "n_shingles", "component_id")
+
+
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of each document and of a half-replaced version, and how near these are."""
     versions = fingerprints.half_replaced(fingerprints.with_next_text(_table(spark, tables_dir, "documents")))
