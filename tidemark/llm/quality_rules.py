@@ -74,11 +74,13 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "sort_array(transform(filter(_ordered, (w, k) -> (k > 0 AND _ordered[greatest(k - 1, 0)].h = w.h)"
         " OR (k < size(_ordered) - 1 AND _ordered[least(k + 1, size(_ordered) - 1)].h = w.h)), w -> w.i))"
     )).drop("_ordered")
-    return starts.withColumn("n_repeat_words", F.expr(
+    # As the output of explode, the count is worked out once. A filter on a plain column would be
+    # moved below these steps with all of them written into it.
+    return starts.withColumn("n_repeat_words", F.explode(F.array(F.expr(
         "coalesce(aggregate(_starts, struct(-5 AS last, 0L AS covered),"
         " (seen, i) -> struct(i AS last, seen.covered + least(5, i - seen.last) AS covered),"
         " seen -> seen.covered), 0L)"
-    )).drop("_starts")
+    )))).drop("_starts")
 
 
 def choose_cutoffs(
