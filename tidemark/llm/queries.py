@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import fingerprints, line_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules
+from tidemark.llm import fingerprints, line_dedup, lm_scoring, mixing, ngram_join, packing, quality_classifier, quality_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,6 +54,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of all documents by a language model that never saw the held-out fifth."""
+    scored = lm_scoring.score_texts(_table(spark, tables_dir, "documents"), "coalesce(crc32(cast(doc_id AS string)) % 5, 0) != 1")
+    return scored.withColumn("held_out", ~F.col("trains")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of each document and whether the quality rules keep it."""
     judged = quality_rules.judge_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
