@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole token of ASCII digits (a node id or an unsigned integer field).
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 # An integer field: optional minus sign, then digits.
-INTEGER = r"^-?[0-9]+$"
+INTEGER = r"^-?[0-9]+\z"
 # A decimal number: optional minus sign, digits, optional fraction.
-DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def split_keep_empty(text: Column, sep: str) -> Column:

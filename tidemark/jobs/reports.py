@@ -71,7 +71,7 @@ def least_connected_job(
     plain text. Returns ``(id, name, connections, line)`` by connections, id.
     """
     require_paths(spark, [names_path, adjacency_path])
-    names = read_csv_typed(spark, names_path, NODE_NAMES, sep=" ", multiline=False)
+    names = read_csv_typed(spark, names_path, NODE_NAMES, sep=" ")
     degrees = node_degrees(read_text_lines(spark, adjacency_path))
     chosen = least_connected(degrees, names, k)
     line = F.concat(

@@ -1,8 +1,8 @@
 """A current-stock table kept up to date by merging batches of readings.
 
 The store is a folder of snapshots, one per merged batch, written to
-``batch=<label>/attempt=<id>``; each is the whole current table after that
-batch (one row per position, so its size follows the number of positions, not
+``batch=<number>.<label>/attempt=<id>``, numbered in the order of merging; each
+is the whole current table after that batch (one row per position, so its size follows the number of positions, not
 readings). A snapshot counts only once Spark's commit marker ``_SUCCESS`` is in
 it, so a run stopped mid-write resumes from the last complete snapshot and
 nothing is ever deleted. Merging keeps,
@@ -13,6 +13,7 @@ amount, which makes every merge idempotent and order-independent.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,11 @@ def _snapshots(spark: SparkSession, store_dir: str) -> dict[str, str]:
 
 def completed_batches(spark: SparkSession, store_dir: str) -> list[str]:
     """Labels of the batches whose snapshot finished writing, in merge order."""
-    return sorted(_snapshots(spark, store_dir))
+    return [key.partition(".")[2] for key in sorted(_snapshots(spark, store_dir))]
 
 
 def current_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The latest complete snapshot, or an empty table."""
+    """The complete snapshot written last, or an empty table."""
     snapshots = _snapshots(spark, store_dir)
     if not snapshots:
         return spark.createDataFrame([], STOCK_READINGS)
@@ -46,31 +47,37 @@ def current_table(spark: SparkSession, store_dir: str) -> DataFrame:
 def apply_batch(spark: SparkSession, store_dir: str, label: str, batch: DataFrame) -> DataFrame:
     """Merge one batch into the store as snapshot ``label``; returns the new table.
 
-    Labels must sort in merge order. Re-applying an already merged batch under
-    a new label writes an identical table.
+    Labels may come in any order and repeat. Merging a batch again writes an
+    identical table.
     """
+    last = max(_snapshots(spark, store_dir), default="0").partition(".")[0]
     merged = merge_current(current_table(spark, store_dir), batch)
-    target = f"{store_dir}/{_KEY}={label}/attempt={uuid.uuid4().hex}"
+    target = f"{store_dir}/{_KEY}={int(last) + 1:010d}.{label}/attempt={uuid.uuid4().hex}"
     write_parquet(merged.select(*CURRENT_COLUMNS), target)
     return spark.read.parquet(target).select(*CURRENT_COLUMNS)
 
 
-def upsert_monthly(spark: SparkSession, readings: DataFrame, store_dir: str) -> DataFrame:
+def upsert_monthly(
+    spark: SparkSession, readings: DataFrame, store_dir: str, run: str | None = None
+) -> DataFrame:
     """Merge readings into the store one UTC calendar month at a time.
 
-    Months already in the store are skipped, so a stopped run resumes after
-    the last merged month. Only the list of months reaches the driver.
+    Every month of the input is merged, also one that the store has seen or one
+    before it. Give a stopped run's name as ``run`` to resume it: the months
+    that it has merged are skipped. Only the list of months reaches the driver.
     """
+    run = run or uuid.uuid4().hex
     usable = readings.where(F.col("position_id").isNotNull() & F.col("event_time").isNotNull())
     month = utc_month(F.col("event_time"))
-    months = [
-        row[0].strftime("%Y-%m")
-        for row in usable.select(month.alias("m")).distinct().orderBy("m").collect()
-    ]
+    months = [row[0] for row in usable.select(month.alias("m")).distinct().orderBy("m").collect()]
     done = set(completed_batches(spark, store_dir))
-    for label in months:
+    for first in months:
+        label = f"{run}.{first:%Y-%m}"
         if label in done:
             continue
-        batch = usable.where(F.date_format(month, "yyyy-MM") == label)
-        apply_batch(spark, store_dir, label, batch)
+        start = datetime(first.year, first.month, 1, tzinfo=timezone.utc)
+        end = (start + timedelta(days=31)).replace(day=1)
+        # Plain bounds on the stored column, so that the scan can skip other months.
+        in_month = (F.col("event_time") >= int(start.timestamp())) & (F.col("event_time") < int(end.timestamp()))
+        apply_batch(spark, store_dir, label, usable.where(in_month))
     return current_table(spark, store_dir)

@@ -19,8 +19,8 @@ def load_warehouse_inputs(
     """
     require_paths(spark, [positions_path, readings_path])
     if fmt == "csv":
-        positions = read_csv_typed(spark, positions_path, STOCK_POSITIONS, sep=", ", multiline=False)
-        readings = read_csv_typed(spark, readings_path, STOCK_READINGS, sep=", ", multiline=False)
+        positions = read_csv_typed(spark, positions_path, STOCK_POSITIONS, sep=", ")
+        readings = read_csv_typed(spark, readings_path, STOCK_READINGS, sep=", ")
     elif fmt == "json":
         positions = read_json_typed(spark, positions_path, STOCK_POSITIONS)
         readings = read_json_typed(spark, readings_path, STOCK_READINGS)

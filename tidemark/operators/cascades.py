@@ -134,7 +134,8 @@ def wave_paths(messages: DataFrame, retweets: DataFrame, max_depth: int) -> Data
         "message_id",
         "edges",
     )
-    frontier = edges.join(authored(messages), ["user_id", "message_id"]).select(
+    # Stored first: a join with an aggregate on one side cannot be split at a viral message.
+    frontier = edges.join(cut_lineage(authored(messages), "wave-posts"), ["user_id", "message_id"]).select(
         "user_id",
         "message_id",
         F.col("subscriber_id").alias("node"),
@@ -296,9 +297,12 @@ def distinct_two_wave_reach(
     distinct_edges = retweets.where(
         F.col("user_id").isNotNull() & F.col("message_id").isNotNull()
     ).select("user_id", "subscriber_id", "message_id").distinct()
+    # Stored first, both: a join with an aggregate on one side cannot be split at a viral message.
+    distinct_edges = cut_lineage(distinct_edges, "distinct-edges")
     posts = messages.where(
         F.col("user_id").isNotNull() & F.col("message_id").isNotNull()
     ).select("user_id", "message_id").distinct()
+    posts = cut_lineage(posts, "distinct-posts")
     wave1 = distinct_edges.join(posts, ["user_id", "message_id"])
     hop = distinct_edges.where(F.col("subscriber_id").isNotNull()).select(
         F.col("user_id").alias("via_id"), F.col("subscriber_id").alias("reached"), "message_id"

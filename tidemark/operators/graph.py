@@ -191,6 +191,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         hooked = labels.join(offered, "id", "left").select(
             "id", F.least("component", F.coalesce("offer", "component")).alias("component")
         )
+        # Stored, so that the join on labels can be split once most nodes share one.
+        hooked = keep(hooked)
         jumped = hooked.join(
             hooked.select(F.col("id").alias("component"), F.col("component").alias("grand")),
             "component",

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import cut_lineage
+
 
 def approx_distinct(
     df: DataFrame, key: str, value: str, lg_k: int = 12, name: str = "approx_distinct"
@@ -77,10 +79,12 @@ def heavy_hitters(
     if include_share - err < exclude_share:
         raise ValueError("capacity too small for the requested shares")
     threshold = (include_share - err + exclude_share) / 2
-    summaries = df.select(F.col(column).cast("bigint").alias(column)).mapInPandas(
+    # A null in a batch would turn its ids into floats, which merge large neighbouring ids.
+    values = df.select(F.col(column).cast("bigint").alias(column)).where(F.col(column).isNotNull())
+    summaries = values.mapInPandas(
         _misra_gries(column, capacity), "key bigint, est bigint"
     )
-    merged = summaries.groupBy("key").agg(F.sum("est").alias("est"))
+    merged = cut_lineage(summaries.groupBy("key").agg(F.sum("est").alias("est")), "heavy-hitters")
     # Total row count as a scalar subquery: evaluated once, no join.
     total = merged.where(F.col("key").isNull()).select(F.sum("est")).scalar()
     return (

@@ -167,12 +167,11 @@ def approx_amount_quantiles(
     register and merged per (warehouse, product); a position registered twice
     contributes its sketch twice, as its readings pair twice. With the default
     size the rank error stays well below 1% of n, and groups smaller than the
-    sketch are exact.
+    sketch are exact. A group whose amounts are all null has null quantiles.
     """
     cents = (F.col("amount") * 100).cast("bigint")
     sketches = (
         _known(readings)
-        .where(F.col("amount").isNotNull())
         .groupBy("position_id")
         .agg(F.kll_sketch_agg_bigint(cents, sketch_size).alias("sketch"))
     )
@@ -189,7 +188,8 @@ def approx_amount_quantiles(
 
 def _cents_quantile(q: float) -> F.Column:
     cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(q))
-    return (cents.cast("decimal(20,0)") / 100).cast("decimal(18,2)")
+    amount = (cents.cast("decimal(20,0)") / 100).cast("decimal(18,2)")
+    return F.when(F.kll_sketch_get_n_bigint("sketch") > 0, amount)
 
 
 def position_register_latest(positions: DataFrame) -> DataFrame:
@@ -419,16 +419,13 @@ def _daily_closes(readings: DataFrame) -> DataFrame:
     )
 
 
-def _trend_fit(closes: DataFrame, history_days: int) -> DataFrame:
-    """Least-squares line of closing amount against day over each position's last days."""
-    recent_first = Window.partitionBy("position_id").orderBy(F.desc("day"))
-    recent = (
-        closes.withColumn("_n", F.row_number().over(recent_first))
-        .where(F.col("_n") <= history_days)
-        .withColumn("_x", F.unix_date("day").cast("double"))
+def _trend_fit(closes: DataFrame) -> DataFrame:
+    """Least-squares line of closing amount against day over all of each position's days."""
+    dated = (
+        closes.withColumn("_x", F.unix_date("day").cast("double"))
         .withColumn("_y", F.col("closing_amount").cast("double"))
     )
-    return recent.groupBy("position_id").agg(
+    return dated.groupBy("position_id").agg(
         F.max("day").alias("last_day"),
         F.max_by("closing_amount", "day").alias("last_amount"),
         F.count(F.lit(1)).alias("days_used"),
@@ -444,16 +441,15 @@ def _predict(day: F.Column) -> F.Column:
     return F.greatest(estimate, F.lit(0.0)).cast("decimal(18,2)")
 
 
-def stock_level_forecast(readings: DataFrame, history_days: int = 28) -> DataFrame:
+def stock_level_forecast(readings: DataFrame) -> DataFrame:
     """Next-day stock forecast per position from a linear trend of daily closes.
 
-    Takes the last ``history_days`` days that have a closing amount, fits a
-    least-squares line of closing amount against day number and extrapolates
-    one day past the last close; never below zero. With a single day the
+    Fits a least-squares line of closing amount against day number to all days
+    that have a closing amount and extrapolates one day past the last close; never below zero. With a single day the
     forecast is that day's close. Per-position work runs on the daily summary,
     which is at most one row per position and day.
     """
-    fit = _trend_fit(_daily_closes(readings), history_days)
+    fit = _trend_fit(_daily_closes(readings))
     next_day = F.date_add("last_day", 1)
     return fit.select(
         "position_id",
@@ -466,7 +462,7 @@ def stock_level_forecast(readings: DataFrame, history_days: int = 28) -> DataFra
     )
 
 
-def stock_forecast_backtest(readings: DataFrame, history_days: int = 28) -> DataFrame:
+def stock_forecast_backtest(readings: DataFrame) -> DataFrame:
     """Held-out accuracy of the forecast: each position's last closing day predicted from the days before.
 
     Positions with a single closing day have no history and give no row.
@@ -477,7 +473,7 @@ def stock_forecast_backtest(readings: DataFrame, history_days: int = 28) -> Data
     actual = closes.join(target, "position_id").where(F.col("day") == F.col("target_day")).select(
         "position_id", "target_day", F.col("closing_amount").alias("actual_amount")
     )
-    predicted = _trend_fit(history, history_days).join(actual, "position_id")
+    predicted = _trend_fit(history).join(actual, "position_id")
     forecast = _predict(F.col("target_day"))
     return predicted.select(
         "position_id",

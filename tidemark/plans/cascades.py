@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import cascades as C
 from tidemark.operators.sketches import approx_distinct, heavy_hitters
+from tidemark.session import fresh_folder
+from tidemark.sources.files import write_parquet
 from tidemark.sources.tables import read_table, read_tables
 
 
@@ -299,9 +301,14 @@ WHERE m.user_id IS NOT NULL AND m.message_id IS NOT NULL
 """
 
 
-def dangling_retweets_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dangling_retweets_from_tables(
+    spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None
+) -> DataFrame:
+    """The quarantined rows, read back from the table of their own that they are written to."""
     messages, retweets = read_tables(spark, tables_dir, "messages", "retweets")
-    return C.dangling_retweets(messages, retweets)
+    target = quarantine_dir or fresh_folder(spark, "quarantine-dangling-retweets")
+    write_parquet(C.dangling_retweets(messages, retweets), target)
+    return spark.read.parquet(target)
 
 
 DANGLING_RETWEETS_SQL = """

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import spend as P
+from tidemark.session import fresh_folder
+from tidemark.sources.files import write_parquet
 from tidemark.sources.tables import read_table
 
 
@@ -33,8 +35,14 @@ p AS (
 """
 
 
-def parse_order_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.parse_order_lines(read_table(spark, tables_dir, "order_lines"))
+def parse_order_lines_from_tables(
+    spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Parsed order lines; unusable ones also go to a quarantine table of their own."""
+    parsed = P.parse_order_lines(read_table(spark, tables_dir, "order_lines"))
+    rejected = parsed.where("reason IS NOT NULL").select("value", "reason")
+    write_parquet(rejected, quarantine_dir or fresh_folder(spark, "quarantine-order-lines"))
+    return parsed
 
 
 PARSE_ORDER_LINES_SQL = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.jobs.stock_store import upsert_monthly
 from tidemark.operators import stock as S
 from tidemark.session import fresh_folder
+from tidemark.sources.files import write_parquet
 from tidemark.sources.tables import read_table, read_tables
 
 # Cut-off for the staleness report: 2025-07-01 00:00:00 UTC.
@@ -228,8 +229,13 @@ WHERE NOT EXISTS (SELECT 1 FROM stock_readings r WHERE r.position_id = p.positio
 """
 
 
-def orphan_readings_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.orphan_readings(*_both(spark, tables_dir))
+def orphan_readings_from_tables(
+    spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None
+) -> DataFrame:
+    """The quarantined rows, read back from the table of their own that they are written to."""
+    target = quarantine_dir or fresh_folder(spark, "quarantine-orphan-readings")
+    write_parquet(S.orphan_readings(*_both(spark, tables_dir)), target)
+    return spark.read.parquet(target)
 
 
 ORPHAN_READINGS_SQL = """

@@ -42,14 +42,18 @@ def read_csv_typed(
     schema: T.StructType,
     sep: str = ",",
     header: bool = False,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Delimited text with a fixed schema, bound by position.
 
     ``sep`` may be several characters (", " for comma-and-space files, " " for
     space-separated files whose multi-word values are quoted). An unquoted
     empty field is null and a quoted empty field ``""`` is an empty string.
+    Values may span lines where the schema has text columns; such a file is
+    read by one task. Files of numbers alone are split among tasks.
     """
+    if multiline is None:
+        multiline = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
     options = dict(ROUND_TRIP_CSV)
     options["multiLine"] = "true" if multiline else "false"
     raw = (
@@ -74,7 +78,8 @@ def read_csv_typed(
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Delimited text whose names come from a header and types from the data."""
     return (
-        spark.read.option("header", "true")
+        spark.read.options(**ROUND_TRIP_CSV)
+        .option("header", "true")
         .option("inferSchema", "true")
         .option("sep", sep)
         .csv(path)

@@ -124,10 +124,13 @@ def start_first_wave_counts(
 ) -> list[StreamingQuery]:
     """First-wave retweets per (author, message), against the fixed message table."""
     posts = cut_lineage(authored(messages), "stream-static-posts")
+    # Counted by the stream's own key first: no raw row of a viral message is joined.
     counts = (
-        retweets.join(posts, ["user_id", "message_id"])
+        retweets.where(F.col("user_id").isNotNull() & F.col("message_id").isNotNull())
         .groupBy("user_id", "message_id")
-        .agg(F.sum("copies").alias("n"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .join(posts, ["user_id", "message_id"])
+        .select("user_id", "message_id", (F.col("rows") * F.col("copies")).alias("n"))
     )
     writer = batch_writer(f"{out}/first_wave", PAIR_COUNT_SCHEMA, ["user_id", "message_id"], COMPACT_EVERY)
     return [start(counts, _ckpt(out, "first_wave"), "update", writer, once)]
