@@ -13,6 +13,8 @@ WORD = "[^\\x20\\x09-\\x0D]+"
 #: Most rows of a stored table that a join may broadcast: some tens of megabytes at the row
 #: widths used here. Larger tables are joined by shuffling.
 BROADCAST_ROWS = 1_000_000
+#: Places in a document (lines or bytes) that have an order of their own.
+LINE_SLOTS = 10_000_000_000
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -34,6 +36,7 @@ def sized_broadcast(stored: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= rows else stored
 
 
-def text_partitions(docs: DataFrame, least: int = 1) -> int:
-    """Partitions for a shuffle of whole texts: as many as the session uses for any shuffle."""
-    return max(least, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def document_order() -> Column:
+    """Documents by id; those without one come last, by the hash of their text."""
+    late = F.lit("10000000000000000000").cast("decimal(20,0)") + F.pmod(F.xxhash64(text_or_empty()), F.lit(10**18)).cast("decimal(20,0)")
+    return F.coalesce(F.col("doc_id").cast("decimal(20,0)"), late.cast("decimal(20,0)"))

@@ -19,20 +19,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of each word, A-Z in lower case; words lie between ASCII white space."""
-    data = np.frombuffer(text.encode("utf-8", "replace").translate(LOWER), np.uint8)
+def range_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes; equal bytes have equal hashes wherever they lie."""
     if len(data) >= len(_powers[0]):
         n = 2 * len(data) + 1024
         for i, base in enumerate((_BASE, _INVERSE)):
             _powers[i] = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]))
-    word = np.concatenate([[False], ~_SPACE[data], [False]])
-    edges = np.flatnonzero(word[1:] != word[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers[0][:len(data)], dtype=np.uint64)])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)) * _powers[0][:len(data)], dtype=np.uint64)])
     return mix((sums[ends] - sums[starts]) * _powers[1][starts] + (ends - starts).astype(np.uint64))
 
 
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each word, A-Z in lower case; words lie between ASCII white space."""
+    data = text.encode("utf-8", "replace").translate(LOWER)
+    word = np.concatenate([[False], ~_SPACE[np.frombuffer(data, np.uint8)], [False]])
+    edges = np.flatnonzero(word[1:] != word[:-1])
+    return range_hashes(data, edges[::2], edges[1::2])
+
+
 def shingles(text: str, width: int) -> np.ndarray:
     """The distinct hashed shingles in ascending order; a text with fewer words has one of them all."""
     words = word_hashes(text)

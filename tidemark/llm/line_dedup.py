@@ -8,21 +8,12 @@ shared by very many lines costs one aggregated row and no pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import SPACES, sized_broadcast, text_or_empty, words_of
+from tidemark.llm.common import LINE_SLOTS, SPACES, document_order, sized_broadcast, text_or_empty, words_of
 from tidemark.session import cut_lineage
 
-#: Lines in a document that have an order of their own.
-LINE_SLOTS = 10_000_000_000
-
-
-def _document_order() -> Column:
-    """Documents by id; those without one come last, by the hash of their text."""
-    late = F.lit("10000000000000000000").cast("decimal(20,0)") + F.pmod(F.xxhash64(text_or_empty()), F.lit(10**18)).cast("decimal(20,0)")
-    return F.coalesce(F.col("doc_id").cast("decimal(20,0)"), late.cast("decimal(20,0)"))
-
 
 def _word_hash(offset: int) -> str:
     return f"aggregate(transform(words, (w, i) -> xxhash64(w, i + {offset})), 0L, (a, h) -> a ^ h)"
@@ -32,7 +23,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     """One row for each line with a word: its document, number, text and the hash of its text."""
     return (
         docs.select(
-            _document_order().alias("doc"),
+            document_order().alias("doc"),
             F.xxhash64("doc_id", text_or_empty()).alias("row_key"),
             F.posexplode(F.split(text_or_empty(), "\n")).alias("line_no", "line"))
         .where(F.translate("line", SPACES, "") != "")
@@ -71,7 +62,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     # Words of the lines in doubt, with the hashes of the line without each word in turn. A hash of
     # a word sequence is the XOR of its words' hashes with their positions, so that leaving out one
     # word is a running XOR up to it and, one position lower, from it on.
-    texts = docs.select(_document_order().alias("doc"), text_or_empty().alias("text")).join(
+    texts = docs.select(document_order().alias("doc"), text_or_empty().alias("text")).join(
         sized_broadcast(doubtful.groupBy("doc").agg(F.collect_list(F.struct("line_no", "full", "place")).alias("wanted"))), "doc")
     wanted = cut_lineage(
         texts.select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import fingerprints, line_dedup, lm_scoring, mixing, ngram_join, packing, quality_classifier, quality_rules
+from tidemark.llm import fingerprints, line_dedup, lm_scoring, mixing, ngram_join, packing, quality_classifier, quality_rules, substring_dedup
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,6 +67,14 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules")
 
 
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of each document without passages of 100 bytes or more that came before."""
+    cleaned = substring_dedup.dedup_passages(_table(spark, tables_dir, "documents"))
+    return cleaned.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped by shared 3-word shingles: nine tenths of both sets together."""
     linked = ngram_join.link_documents(_table(spark, tables_dir, "documents"), width=3, percent=90)
