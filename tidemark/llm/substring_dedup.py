@@ -183,7 +183,15 @@ def dedup_passages(docs: DataFrame) -> DataFrame:
                 [batch.column(0), pa.array(out[0], pa.int64()), pa.array(out[1], pa.list_(pa.list_(pa.int64()))), pa.array(out[2], pa.binary())],
                 names=["doc_id", "n_bytes", "spans", "kept"])
 
-    gone = cut_lineage(repeated_spans(docs).groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("gone")), "passages")
+    # Regions in a row overlap; joined, they are a few spans for each document.
+    joined = F.expr(
+        "aggregate(sort_array(gone), cast(array() AS array<struct<start: bigint, end: bigint>>), (done, s) ->"
+        " CASE WHEN size(done) > 0 AND s.start <= done[greatest(size(done), 1) - 1].end"
+        " THEN concat(slice(done, 1, size(done) - 1), array(struct(done[greatest(size(done), 1) - 1].start AS start,"
+        " greatest(done[greatest(size(done), 1) - 1].end, s.end) AS end)))"
+        " ELSE concat(done, array(struct(s.start AS start, s.end AS end))) END)")
+    spans = repeated_spans(docs).groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("gone"))
+    gone = cut_lineage(spans.select("row_key", joined.alias("gone")), "passages")
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"), F.xxhash64("doc_id", text_or_empty()).alias("row_key"))
     return keyed.join(sized_broadcast(gone, 100_000), "row_key", "left").select("doc_id", "text", "gone").mapInArrow(
         keep, "doc_id long, n_bytes long, spans array<array<long>>, kept binary")
