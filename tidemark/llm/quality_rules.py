@@ -98,7 +98,7 @@ def choose_cutoffs(
     reject at most ``max_false_rejection`` of a stratum's good documents, with probability
     ``1 - error`` for all strata at once. A missing cutoff is null.
     """
-    good = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("_good")).where("_good = 1")
+    good = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("_good")).where("_good = 1").select("doc_id")
     values = F.array(*[
         F.struct(F.lit(rule.name).alias("rule"),
                  F.ceil(F.expr(rule.value) / rule.step).cast("long").alias("steps"),
@@ -106,8 +106,10 @@ def choose_cutoffs(
         for rule in rules
     ])
     # Documents by rule and value: the number of steps is the same however large the holdout is.
+    # Each id is there once, so this is a semi join; but that would be moved below the measuring,
+    # where whole texts are shuffled.
     counts = (
-        measured.join(good, "doc_id", "left_semi")
+        measured.join(good, "doc_id")
         .select(F.col(stratum).alias("stratum"), F.explode(values).alias("v"))
         .groupBy("stratum", F.col("v.rule").alias("rule"), F.least("v.steps", F.col("v.last") + 1).alias("steps"))
         .agg(F.count("*").alias("n"))
@@ -153,5 +155,5 @@ def apply_rules(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang",
 
 def judge_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """Documents with their measures and verdict; cutoffs come from the labelled ones."""
-    labelled = measure_texts(docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi"))
-    return apply_rules(measure_texts(docs), choose_cutoffs(labelled, labels, stratum), stratum)
+    measured = measure_texts(docs)
+    return apply_rules(measured, choose_cutoffs(measured, labels, stratum), stratum)
