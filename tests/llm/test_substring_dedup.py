@@ -1,5 +1,6 @@
 import random
 
+from tidemark.llm import substring_dedup
 from tidemark.llm.substring_dedup import dedup_passages, later_windows
 
 
@@ -42,6 +43,18 @@ def test_same_bytes_remain_as_by_brute_force(spark):
     assert got == dict(enumerate(brute_force(texts)))
 
 
+def test_common_anchors_are_compared_window_by_window(spark, monkeypatch):
+    rng = random.Random(8)
+    noise = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage = noise(260)
+    texts = [noise(rng.randint(0, 90)) + passage[rng.randint(0, 20):rng.randint(230, 260)] + noise(rng.randint(0, 90)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = dict(enumerate(brute_force(texts)))
+    for most in (1, 5, 1000):
+        monkeypatch.setattr(substring_dedup, "ANCHOR_REGIONS", most)
+        assert {r.doc_id: bytes(r.kept) for r in dedup_passages(docs).collect()} == want
+
+
 def test_odd_rows(spark):
     text = " ".join(map(str, range(100)))
     docs = spark.createDataFrame([(None, text), (1, text), (1, text), (2, None)], "doc_id long, text string")

@@ -3,7 +3,8 @@
 Every window of LENGTH bytes has an anchor, the smallest hash of the 32-byte strings in it, so equal
 windows have equal anchors. Windows in a row with one anchor form a region. Anchors that occur once
 are dropped, and equal regions count once. Only where unequal regions share an anchor is the text
-itself compared: a Burrows-Wheeler transform of the regions is searched breadth first, which gives
+itself compared, without the bytes around the anchor that no other region has there: a
+Burrows-Wheeler transform of these parts is searched breadth first, which gives
 the common prefixes of neighbouring suffixes in rising order and stops at LENGTH. What is left
 without a shorter common prefix is a repeated window.
 """
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import LINE_SLOTS, document_order, sized_broadcast, text_or_empty
@@ -22,8 +23,13 @@ from tidemark.llm.hashing import mix, range_hashes
 from tidemark.session import cut_lineage
 
 LENGTH, GRAM = 100, 32
-#: Bytes of regions that one task searches at once, unless one anchor has more.
+#: Bytes of regions that one task searches at once.
 GROUP_BYTES = 1_000_000
+#: Unequal regions of one anchor that meet in one task. Those of commoner anchors are compared
+#: window by window, by hash, over all tasks.
+ANCHOR_REGIONS = 1_000
+#: The bits of a hash that hold a place instead where the least one is sought.
+PLACES = np.uint64(2**30 - 1)
 
 
 def regions(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -32,13 +38,12 @@ def regions(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
         return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
     at = np.arange(len(data) - GRAM + 1)
     grams = range_hashes(data, at, at + GRAM)
-    places = np.uint64(2**30 - 1)
-    least = (grams & ~places) | at.astype(np.uint64)  # of equal hashes the first counts
+    least = (grams & ~PLACES) | at.astype(np.uint64)  # of equal hashes the first counts
     width, reach = LENGTH - GRAM + 1, 1
     while 2 * reach <= width:
         least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
     least = np.minimum(least[:len(least) - (width - reach)], least[width - reach:])
-    anchor = (least & places).astype(np.int64)
+    anchor = (least & PLACES).astype(np.int64)
     starts = np.flatnonzero(np.diff(anchor, prepend=-1))
     ends = np.append(starts[1:], len(anchor)) + LENGTH - 1
     return grams[anchor[starts]], range_hashes(data, starts, ends), starts, ends - starts
@@ -109,6 +114,35 @@ def later_windows(rows: list[tuple[int, int, bytes]], length: int = LENGTH) -> l
             for a, b in zip(found[heads], found[tails])] if len(found) else []
 
 
+def shared_parts(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of what each region may share with another one that has its anchor.
+
+    From the anchor on, and back from its end, a region has most in common with a neighbour in the
+    order of these bytes. A window beyond that on either side occurs nowhere else.
+    """
+    sizes = np.asarray([len(r) for r in found])
+    begins = np.cumsum(sizes) - sizes
+    data = b"".join(found)
+    at = np.arange(len(data) - GRAM + 1)
+    least = range_hashes(data, at, at + GRAM) & ~PLACES | at.astype(np.uint64)
+    least[at + GRAM > np.repeat(begins + sizes, sizes)[:len(at)]] = np.iinfo(np.uint64).max
+    anchor = (np.minimum.reduceat(least, begins) & PLACES).astype(np.int64) - begins
+
+    def in_common(sides: list[bytes]) -> np.ndarray:
+        table = np.array(sides, f"S{LENGTH}")
+        order = np.argsort(table, kind="stable")
+        letters = table[order].view(np.uint8).reshape(len(sides), LENGTH)
+        differs = letters[1:] != letters[:-1]
+        same = np.where(differs.any(axis=1), differs.argmax(axis=1), LENGTH)
+        most = np.empty(len(sides), np.int64)
+        most[order] = np.maximum(np.append(same, 0), np.append(0, same))
+        return np.minimum(most, [len(s) for s in sides])
+
+    after = in_common([r[a:] for r, a in zip(found, anchor)])
+    before = in_common([r[:a + GRAM][::-1] for r, a in zip(found, anchor)])
+    return anchor + GRAM - before, anchor + after
+
+
 def _regions_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [regions(text.as_py().encode("utf-8", "replace")) for text in batch.column(2)]
@@ -118,11 +152,58 @@ def _regions_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compare(table: pa.Table) -> pa.Table:
     rows = sorted({(int(d), s, b) for d, s, b in zip(*(table.column(c).to_pylist() for c in ("doc", "start", "bytes")))})
-    spans = later_windows(rows)
+    spans, parts, owners, known = [], [], [], set()
+    for i, (first, last) in enumerate(zip(*(edge.tolist() for edge in shared_parts([r[2] for r in rows])))):
+        if last - first >= LENGTH:
+            doc, start, data = rows[i]
+            if data[first:last] in known:
+                spans.append((i, start + first, start + last))
+            else:
+                known.add(data[first:last])
+                parts.append((doc, start + first, data[first:last]))
+                owners.append(i)
+    if len(parts) > 1:
+        spans += [(owners[p], start, end) for p, start, end in later_windows(parts)]
     return pa.table({"doc": pa.array([str(rows[i][0]) for i, _, _ in spans], pa.string()), "region_start": pa.array([rows[i][1] for i, _, _ in spans], pa.int64()),
                      "start": pa.array([a for _, a, _ in spans], pa.int64()), "end": pa.array([b for _, _, b in spans], pa.int64())})
 
 
+def _windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = batch.column("bytes").to_pylist()
+        sizes = np.asarray([len(r) for r in found], np.int64)
+        counts = sizes - LENGTH + 1
+        owner = np.repeat(np.arange(len(found)), counts)
+        inner = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+        at = (np.cumsum(sizes) - sizes)[owner] + inner
+        region = batch.column("start").take(pa.array(owner))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc").take(pa.array(owner)), region, pa.array(region.to_numpy() + inner),
+             pa.array(range_hashes(b"".join(found), at, at + LENGTH).view(np.int64))],
+            names=["doc", "region_start", "start", "window"])
+
+
+def _joined(spans: str) -> Column:
+    """An array of (start, end) in order, with those that touch or overlap made one."""
+    return F.expr(
+        f"aggregate(sort_array({spans}), cast(array() AS array<struct<start: bigint, end: bigint>>), (done, s) ->"
+        " CASE WHEN size(done) > 0 AND s.start <= done[greatest(size(done), 1) - 1].end"
+        " THEN concat(slice(done, 1, size(done) - 1), array(struct(done[greatest(size(done), 1) - 1].start AS start,"
+        " greatest(done[greatest(size(done), 1) - 1].end, s.end) AS end)))"
+        " ELSE concat(done, array(struct(s.start AS start, s.end AS end))) END)")
+
+
+def _later_by_hash(cut: DataFrame, place: Column) -> DataFrame:
+    """The spans of repeated windows in regions (doc, start, bytes), from a count of all windows."""
+    windows = cut_lineage(
+        cut.select("doc", "start", "bytes").mapInArrow(_windows_of, "doc string, region_start long, start long, window long").withColumn("place", place), "windows")
+    again = cut_lineage(
+        windows.groupBy("window").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last").select("window", "first"), "repeated-windows")
+    later = windows.join(sized_broadcast(again), "window").where("place > first")
+    spans = later.groupBy("doc", "region_start").agg(F.collect_list(F.struct("start", (F.col("start") + LENGTH).alias("end"))).alias("spans"))
+    return spans.select("doc", "region_start", F.explode(_joined("spans")).alias("s")).select("doc", "region_start", "s.start", "s.end")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(row_key, start, end): bytes covered by a window of LENGTH bytes that also starts earlier.
 
@@ -145,14 +226,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # Anchors with unequal regions: the first occurrence of each region is compared by its bytes.
     unlike = cut_lineage(distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("length").alias("bytes")).where("n > 1"), "unlike-anchors")
     groups = max(1, int((unlike.agg(F.sum("bytes")).first()[0] or 0) // GROUP_BYTES))
-    wanted = distinct.join(sized_broadcast(unlike.select("anchor")), "anchor").select(
+    common = F.col("n") > ANCHOR_REGIONS
+    wanted = distinct.join(sized_broadcast(unlike.select("anchor", "n")), "anchor").select(
         F.floor(F.col("first") / slots).cast("decimal(20,0)").alias("doc"), (F.col("first") % slots).cast("long").alias("start"), "length",
-        F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group"))
+        F.when(~common, F.pmod(F.xxhash64("anchor"), F.lit(groups))).alias("group"))
     by_doc = cut_lineage(wanted.groupBy("doc").agg(F.collect_list(F.struct("start", "length", "group")).alias("wanted")), "wanted-regions")
     cut = texts.join(sized_broadcast(by_doc, 100_000), "doc").select(
         "row_key", F.col("doc").cast("string").alias("doc"), F.encode("text", "utf-8").alias("data"), F.explode("wanted").alias("w")
     ).select("doc", "w.group", "w.start", F.expr("substring(data, cast(w.start AS int) + 1, cast(w.length AS int))").alias("bytes"))
-    spans = cut_lineage(cut.groupBy("group").applyInArrow(_compare, "doc string, region_start long, start long, end long"), "region-spans")
+    spans = cut.where("group IS NOT NULL").groupBy("group").applyInArrow(_compare, "doc string, region_start long, start long, end long")
+    if unlike.where(common).limit(1).count():
+        spans = spans.union(_later_by_hash(cut.where("group IS NULL"), (F.col("doc").cast("decimal(20,0)") * slots + F.col("start")).cast("decimal(38,0)")))
+    spans = cut_lineage(spans, "region-spans")
     owners = spans.withColumn("first", (F.col("doc").cast("decimal(20,0)") * slots + F.col("region_start")).cast("decimal(38,0)")).select("first", "start", "end")
     firsts = shared.select("row_key", F.col("place").alias("first"))
     return copies.union(firsts.join(sized_broadcast(cut_lineage(owners, "span-owners")), "first").select("row_key", "start", "end"))
@@ -184,14 +269,8 @@ def dedup_passages(docs: DataFrame) -> DataFrame:
                 names=["doc_id", "n_bytes", "spans", "kept"])
 
     # Regions in a row overlap; joined, they are a few spans for each document.
-    joined = F.expr(
-        "aggregate(sort_array(gone), cast(array() AS array<struct<start: bigint, end: bigint>>), (done, s) ->"
-        " CASE WHEN size(done) > 0 AND s.start <= done[greatest(size(done), 1) - 1].end"
-        " THEN concat(slice(done, 1, size(done) - 1), array(struct(done[greatest(size(done), 1) - 1].start AS start,"
-        " greatest(done[greatest(size(done), 1) - 1].end, s.end) AS end)))"
-        " ELSE concat(done, array(struct(s.start AS start, s.end AS end))) END)")
     spans = repeated_spans(docs).groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("gone"))
-    gone = cut_lineage(spans.select("row_key", joined.alias("gone")), "passages")
+    gone = cut_lineage(spans.select("row_key", _joined("gone").alias("gone")), "passages")
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"), F.xxhash64("doc_id", text_or_empty()).alias("row_key"))
     return keyed.join(sized_broadcast(gone, 100_000), "row_key", "left").select("doc_id", "text", "gone").mapInArrow(
         keep, "doc_id long, n_bytes long, spans array<array<long>>, kept binary")
