@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import SPACES, WORD, text_or_empty, words_of
+from tidemark.llm.common import WORD, text_or_empty, words_of
 from tidemark.session import cut_lineage
 
 SYMBOLS = "#*$%&|<>"
@@ -52,11 +52,11 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     base = docs.withColumns({
         "_words": words_of(text),
         "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
-        "word_chars": F.length(F.translate(text, SPACES, "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+        "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long"),
     })
     counted = base.withColumns({
         "n_words": F.size("_words").cast("long"),
+        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "_hashes": F.transform("_words", lambda word: F.xxhash64(word)),
@@ -153,7 +153,12 @@ def apply_rules(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang",
     )
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """Documents with their measures and verdict; cutoffs come from the labelled ones."""
+def judge_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", keep_text: bool = True) -> DataFrame:
+    """Documents with their measures and verdict; cutoffs come from the labelled ones.
+
+    Texts are measured once: the cutoffs and the verdicts both read the stored measures. Without
+    ``keep_text`` the texts are neither stored nor returned.
+    """
     measured = measure_texts(docs)
+    measured = cut_lineage(measured if keep_text else measured.drop("text"), "measures")
     return apply_rules(measured, choose_cutoffs(measured, labels, stratum), stratum)

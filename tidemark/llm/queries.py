@@ -63,7 +63,7 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of each document and whether the quality rules keep it."""
-    judged = quality_rules.judge_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    judged = quality_rules.judge_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), keep_text=False)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules")
 
 
