@@ -242,3 +242,16 @@ def test_viral_message_join_can_be_split(spark, workdir):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_deep_ranking_counts_each_row_once(spark):
+    # Made-up cascade with a cycle, a repeated row and a null subscriber.
+    messages = spark.createDataFrame([(1, 11), (1, 11)], "user_id long, message_id long")
+    retweets = spark.createDataFrame(
+        [(1, 2, 11), (1, 2, 11), (1, 3, 11), (2, 4, 11), (3, 4, 11), (4, 1, 11), (4, None, 11), (8, 9, 11)],
+        "user_id long, subscriber_id long, message_id long",
+    )
+    users = spark.createDataFrame([(1, "A", "B")], "user_id long, first_name string, last_name string")
+    texts = spark.createDataFrame([(11, "t")], "message_id long, text string")
+    assert [tuple(r) for r in C.deep_ranked_messages(messages, retweets, users, texts).collect()] == [(1, "A", "B", 11, "t", 7)]
+    assert C.deep_ranked_messages(messages, retweets, users, texts, max_wave=1).first().total_number_retweets == 3

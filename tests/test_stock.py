@@ -225,3 +225,11 @@ def test_hot_position_join_can_be_split(spark, workdir):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_gaps_longer_than_a_day(spark):
+    day = 86_400
+    times = [10, 10, 10 + day, 11 + 2 * day, 5 * day, None]
+    readings = spark.createDataFrame([(1, None, t) for t in times] + [(None, None, 9 * day)], "position_id long, amount decimal(18,2), event_time long")
+    assert sorted(map(tuple, S.position_reading_gaps(readings).collect())) == [
+        (1, 10 + day, 11 + 2 * day, day + 1), (1, 11 + 2 * day, 5 * day, 3 * day - 11)]

@@ -84,10 +84,7 @@ def test_retweet_counts_any_wave_order(spark, workdir):
         add_file(spark, tables, "retweets", rows, RETWEETS)
 
     def once():
-        a = stream_table(spark, tables, "retweets", RETWEETS, max_files_per_trigger=1)
-        b = stream_table(spark, tables, "retweets", RETWEETS, max_files_per_trigger=1)
-        run(J.start_retweet_paths(a, b, messages, out))
-        run(J.start_retweet_totals(spark, out))
+        run(J.start_retweet_counts(one_file_at_a_time(spark, tables, "retweets", RETWEETS), messages, out))
 
     once()
     add_file(spark, tables, "retweets", files[2], RETWEETS)
@@ -132,6 +129,7 @@ def test_batch_writer_lands_each_batch_once(spark, workdir):
 def test_change_log_compaction(spark, workdir):
     import os
 
+    from tidemark.sources.files import committed_attempts
     from tidemark.streaming.io import batch_writer, read_latest
 
     schema = J.CURRENT_SCHEMA
@@ -141,6 +139,7 @@ def test_change_log_compaction(spark, workdir):
     for i, rows in enumerate(batches):
         write(spark.createDataFrame(rows, schema), i)
     assert sorted(os.listdir(f"{path}/_snapshots")) == ["upto=1", "upto=3"]
+    assert list(committed_attempts(spark, path, "batch_id", after=3)) == ["4"]
     got = sorted(map(tuple, read_latest(spark, path, schema, ["position_id"]).collect()), key=str)
     assert got == [(1, D("3.00"), 3), (2, None, 5), (3, D("4.00"), 4)]
     as_of_1 = sorted(map(tuple, read_latest(spark, path, schema, ["position_id"], upto=1).collect()))

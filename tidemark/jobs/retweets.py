@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from tidemark.sources.files import (
     read_avro,
     read_csv_typed,
     require_paths,
-    write_avro,
+    write_avro_whole,
     write_parquet,
 )
 
@@ -55,11 +54,6 @@ def csv_to_avro_job(spark: SparkSession, sources: dict[str, str], target_dir: st
         if path_exists(spark, target):
             statuses.append((name, "exists"))
             continue
-        try:
-            write_avro(read_csv_typed(spark, source, RAW_TABLES[name]), target)
-            statuses.append((name, "written"))
-        except AnalysisException as err:
-            if "PATH_ALREADY_EXISTS" not in (err.getCondition() or ""):
-                raise
-            statuses.append((name, "exists"))
+        written = write_avro_whole(read_csv_typed(spark, source, RAW_TABLES[name]), target)
+        statuses.append((name, "written" if written else "exists"))
     return spark.createDataFrame(statuses, "table string, status string")

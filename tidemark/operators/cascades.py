@@ -118,6 +118,20 @@ def retweet_counts(messages: DataFrame, retweets: DataFrame) -> DataFrame:
     )
 
 
+def paths_over_edges(posts: DataFrame, edges: DataFrame) -> DataFrame:
+    """``retweet_counts`` from ``authored`` messages and ``edge_counts`` instead of raw rows."""
+    given = edges.groupBy(F.col("user_id").alias("via_id"), "message_id").agg(F.sum("edges").alias("fanout"))
+    per_pair = (
+        edges.withColumnRenamed("subscriber_id", "via_id")
+        .join(given, ["via_id", "message_id"], "left")
+        .groupBy("user_id", "message_id")
+        .agg(F.sum(F.col("edges") * (1 + F.coalesce("fanout", F.lit(0)))).alias("paths"))
+    )
+    return per_pair.join(posts, ["user_id", "message_id"]).select(
+        "user_id", "message_id", (F.col("copies") * F.col("paths")).alias("total_number_retweets")
+    )
+
+
 def wave_paths(messages: DataFrame, retweets: DataFrame, max_depth: int) -> DataFrame:
     """``(user_id, message_id, depth, paths)`` for depths 1..max_depth.
 
@@ -471,6 +485,34 @@ def cascade_reach(messages: DataFrame, retweets: DataFrame) -> DataFrame:
     )
 
 
+def deep_ranked_messages(
+    messages: DataFrame,
+    retweets: DataFrame,
+    user_dir: DataFrame,
+    message_dir: DataFrame,
+    max_wave: int | None = None,
+) -> DataFrame:
+    """Messages by the retweets of their whole cascade, with author names and text.
+
+    Each retweet row counts once, however many paths lead to it; its wave is
+    one more than its giver's depth. ``max_wave`` leaves out later waves.
+    """
+    givers = cascade_levels(messages, retweets)
+    if max_wave is not None:
+        givers = givers.where(F.col("depth") < max_wave)
+    totals = (
+        givers.join(fanout(retweets).withColumnRenamed("via_id", "node"), ["node", "message_id"])
+        .groupBy("user_id", "message_id")
+        .agg(F.sum("fanout").alias("total_number_retweets"))
+    )
+    return (
+        totals.join(user_dir.select("user_id", "first_name", "last_name"), "user_id")
+        .join(message_dir.select("message_id", "text"), "message_id")
+        .select(*RANKED_COLUMNS)
+        .orderBy(F.desc("total_number_retweets"), "user_id", "message_id")
+    )
+
+
 def cascade_depth_profile(messages: DataFrame, retweets: DataFrame) -> DataFrame:
     """Users first reached at each depth of each (author, message) cascade."""
     return (

@@ -102,10 +102,11 @@ def least_connected(degrees: DataFrame, names: DataFrame, k: int = 10) -> DataFr
 
 def most_connected(degrees: DataFrame, names: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest degrees (ties by id), with names where known."""
-    chosen = degrees.orderBy(F.desc("connections"), "id").limit(k)
+    chosen = cut_lineage(degrees.orderBy(F.desc("connections"), "id").limit(k), "most-connected")
+    # The names of the k chosen ids are picked first, so the name table is not shuffled.
+    known = names.select("id", "name").join(F.broadcast(chosen.select("id")), "id", "left_semi")
     return (
-        F.broadcast(chosen)
-        .join(names.select("id", "name"), "id", "left")
+        chosen.join(known, "id", "left")
         .select("id", "name", "connections")
         .orderBy(F.desc("connections"), "id", "name")
     )

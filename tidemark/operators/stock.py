@@ -496,3 +496,25 @@ def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
         F.col("position_id").isNotNull() & F.col("event_time").isNotNull()
     ).select("position_id", "amount", "event_time")
     return current_reading(current.select("position_id", "amount", "event_time").unionByName(incoming))
+
+
+def position_reading_gaps(readings: DataFrame, longer_than: int = 86_400) -> DataFrame:
+    """Readings that come more than ``longer_than`` seconds after the position's previous one.
+
+    Times are first reduced to the earliest and latest in each stretch of
+    ``longer_than`` seconds: a gap can only lie between two stretches, so a busy
+    position brings one row per stretch to its task, not all its readings.
+    """
+    stretches = (
+        _known(readings)
+        .where(F.col("event_time").isNotNull())
+        .groupBy("position_id", F.expr(f"event_time - pmod(event_time, {longer_than})").alias("stretch"))
+        .agg(F.min("event_time").alias("event_time"), F.max("event_time").alias("latest"))
+    )
+    before = F.lag("latest").over(Window.partitionBy("position_id").orderBy("stretch"))
+    return (
+        stretches.withColumn("previous_event_time", before)
+        .withColumn("gap_seconds", F.col("event_time") - F.col("previous_event_time"))
+        .where(F.col("gap_seconds") > longer_than)
+        .select("position_id", "previous_event_time", "event_time", "gap_seconds")
+    )

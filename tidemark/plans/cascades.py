@@ -216,7 +216,8 @@ def cascade_reach_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame
     return C.cascade_reach(messages, retweets)
 
 
-CASCADE_REACH_SQL = """
+# Every user reachable from each author, at the fewest retweets that lead there.
+_REACHED_CTE = """
 WITH RECURSIVE e AS (
   SELECT DISTINCT user_id, subscriber_id, message_id FROM retweets
   WHERE user_id IS NOT NULL AND subscriber_id IS NOT NULL AND message_id IS NOT NULL),
@@ -230,11 +231,29 @@ bfs(user_id, message_id, node, depth) USING KEY (user_id, message_id, node) AS (
   LEFT JOIN recurring.bfs v ON v.user_id = b.user_id AND v.message_id = b.message_id
        AND v.node = e.subscriber_id
   WHERE v.node IS NULL)
+"""
+
+CASCADE_REACH_SQL = _REACHED_CTE + """
 SELECT user_id, message_id, CAST(count(*) AS BIGINT) AS reached, CAST(max(depth) AS INTEGER) AS max_depth
 FROM bfs WHERE node <> user_id GROUP BY user_id, message_id
 """
 
 
+def deep_ranked_messages_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = read_tables(spark, tables_dir, "messages", "retweets", "user_dir", "message_dir")
+    return C.deep_ranked_messages(*tables)
+
+
+DEEP_RANKED_MESSAGES_SQL = _REACHED_CTE + """
+SELECT c.user_id, u.first_name, u.last_name, c.message_id, d.text, c.total_number_retweets
+FROM (SELECT b.user_id, b.message_id, CAST(count(*) AS BIGINT) AS total_number_retweets
+      FROM bfs b JOIN retweets r ON r.user_id = b.node AND r.message_id = b.message_id
+      GROUP BY b.user_id, b.message_id) c
+JOIN user_dir u ON u.user_id = c.user_id JOIN message_dir d ON d.message_id = c.message_id
+ORDER BY total_number_retweets DESC
+"""
+
+
 def cascade_depth_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages, retweets = read_tables(spark, tables_dir, "messages", "retweets")
     return C.cascade_depth_profile(messages, retweets)

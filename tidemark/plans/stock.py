@@ -294,3 +294,16 @@ REGISTERED_READINGS_SQL = """
 SELECT position_id, amount, event_time FROM stock_readings r
 WHERE EXISTS (SELECT 1 FROM stock_positions p WHERE p.position_id = r.position_id)
 """
+
+
+def position_reading_gaps_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.position_reading_gaps(read_table(spark, tables_dir, "stock_readings"))
+
+
+POSITION_READING_GAPS_SQL = """
+SELECT position_id, previous_event_time, event_time, event_time - previous_event_time AS gap_seconds
+FROM (SELECT position_id, event_time,
+             lag(event_time) OVER (PARTITION BY position_id ORDER BY event_time) AS previous_event_time
+      FROM stock_readings WHERE position_id IS NOT NULL AND event_time IS NOT NULL)
+WHERE event_time - previous_event_time > 86400
+"""

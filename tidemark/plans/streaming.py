@@ -55,10 +55,7 @@ GROUP BY m.user_id, m.message_id
 def stream_retweet_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_folder(spark, "stream-retweet-counts")
     retweets = stream_table(spark, tables_dir, "retweets", RETWEETS)
-    hops = stream_table(spark, tables_dir, "retweets", RETWEETS)
-    messages = read_table(spark, tables_dir, "messages")
-    run(J.start_retweet_paths(retweets, hops, messages, out))
-    run(J.start_retweet_totals(spark, out))
+    run(J.start_retweet_counts(retweets, read_table(spark, tables_dir, "messages"), out))
     return J.read_retweet_counts(spark, out)
 
 

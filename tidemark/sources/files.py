@@ -6,6 +6,8 @@ a field that does not parse becomes null (Spark's PERMISSIVE mode).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,6 +127,21 @@ def write_avro(df: DataFrame, path: str) -> None:
     df.write.format(AVRO).mode("errorifexists").save(path)
 
 
+def write_avro_whole(df: DataFrame, path: str) -> bool:
+    """Write an Avro folder that appears at ``path`` only once it is complete.
+
+    A run that dies while writing leaves nothing at ``path``. Returns False if
+    another writer put a folder there in the meantime.
+    """
+    spark = df.sparkSession
+    parent, _, name = path.rstrip("/").rpartition("/")
+    unfinished = f"{parent}/_unfinished/{name}-{uuid.uuid4().hex}"
+    write_avro(df, unfinished)
+    source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (unfinished, path))
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return not fs.exists(target) and bool(fs.rename(source, target))
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write a Parquet table folder; fails if the folder exists."""
     df.write.mode("errorifexists").parquet(path)
@@ -174,19 +191,22 @@ def require_paths(spark: SparkSession, paths: list[str]) -> None:
         raise FileNotFoundError(f"missing input: {', '.join(missing)}")
 
 
-def committed_attempts(spark: SparkSession, path: str, key: str, only: str | None = None) -> dict[str, str]:
+def committed_attempts(
+    spark: SparkSession, path: str, key: str, only: str | None = None, after: int | None = None
+) -> dict[str, str]:
     """For a folder laid out as ``path/<key>=<value>/attempt=<id>``, the first
     committed attempt (one holding Spark's ``_SUCCESS`` marker) of each value.
 
     A failed write leaves only Spark's hidden ``_temporary`` folder behind, so
     uncommitted attempts hold no visible data and are simply passed over.
-    With ``only``, just that value is looked up.
+    With ``only``, just that value is looked up; with ``after``, just the
+    numbers above it.
     """
     chosen: dict[str, str] = {}
     prefix = f"{key}="
     names = [f"{prefix}{only}"] if only is not None else list_subfolders(spark, path)
     for name in names:
-        if not name.startswith(prefix):
+        if not name.startswith(prefix) or (after is not None and int(name[len(prefix):]) <= after):
             continue
         for attempt in list_subfolders(spark, f"{path}/{name}"):
             folder = f"{path}/{name}/{attempt}"

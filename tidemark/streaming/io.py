@@ -78,6 +78,21 @@ def batch_writer(
     return write
 
 
+def publish_after(
+    changes: Callable[[DataFrame, int], None],
+    derive: Callable[[int], DataFrame],
+    results: Callable[[DataFrame, int], None],
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores a batch's changed rows with ``changes``, then
+    writes the results that ``derive(batch_id)`` works out from everything stored so far."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changes(batch, batch_id)
+        results(derive(batch_id), batch_id)
+
+    return write
+
+
 def compact(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], upto: int) -> None:
     """Store the current table as of batch ``upto`` as a snapshot (once)."""
     snapshots = f"{path}/{_SNAPSHOTS}"
@@ -121,8 +136,8 @@ def read_batches(
     with_batch = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
     folders = [
         folder
-        for batch, folder in committed_attempts(spark, path, BATCH_COLUMN).items()
-        if int(batch) > after and (upto is None or int(batch) <= upto)
+        for batch, folder in committed_attempts(spark, path, BATCH_COLUMN, after=after).items()
+        if upto is None or int(batch) <= upto
     ]
     if not folders:
         return spark.createDataFrame([], with_batch)

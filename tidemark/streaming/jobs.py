@@ -18,12 +18,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.time import epoch_to_timestamp
-from tidemark.operators.cascades import authored
+from tidemark.operators.cascades import authored, edge_counts, paths_over_edges
 from tidemark.operators.spend import parse_order_lines
 from tidemark.operators.stock import registered_ids
 from tidemark.schemas import STOCK_READINGS
 from tidemark.session import cut_lineage
-from tidemark.streaming.io import batch_writer, read_appended, read_batches, read_latest, start
+from tidemark.streaming.io import batch_writer, publish_after, read_appended, read_batches, read_latest, start
 
 
 # Update-mode results store a compacted snapshot of the current table every
@@ -76,21 +76,27 @@ PRODUCT_STATS_SCHEMA = T.StructType(
 )
 
 
+POSITION_STATS_SCHEMA = T.StructType(
+    [T.StructField("position_id", T.LongType())] + PRODUCT_STATS_SCHEMA.fields[2:]
+)
+
+
 def start_amount_stats_by_product(
     readings: DataFrame, positions: DataFrame, out: str, once: bool = True
 ) -> list[StreamingQuery]:
     """Running max / min / sum / count of amounts per (warehouse, product).
 
-    Each arriving reading is paired with every registered row of its position
-    (a stream-static join), as in the batch statistics.
+    The stream is aggregated by position; only these statistics, one row per
+    position, meet the register. Every registered row of a position counts.
     """
-    register = positions.where(F.col("position_id").isNotNull()).select(
-        "position_id", "warehouse", "product"
+    spark = readings.sparkSession
+    register = cut_lineage(
+        positions.where(F.col("position_id").isNotNull()).select("position_id", "warehouse", "product"),
+        "stream-static-register",
     )
-    stats = (
+    by_position = (
         readings.where(F.col("position_id").isNotNull())
-        .join(register, "position_id")
-        .groupBy("warehouse", "product")
+        .groupBy("position_id")
         .agg(
             F.max("amount").alias("max_amount"),
             F.min("amount").alias("min_amount"),
@@ -98,8 +104,26 @@ def start_amount_stats_by_product(
             F.count("amount").alias("n_amounts"),
         )
     )
-    writer = batch_writer(f"{out}/stats", PRODUCT_STATS_SCHEMA, ["warehouse", "product"], COMPACT_EVERY)
-    return [start(stats, _ckpt(out, "stats"), "update", writer, once)]
+
+    def by_product(batch_id: int) -> DataFrame:
+        current = read_latest(spark, f"{out}/positions", POSITION_STATS_SCHEMA, ["position_id"], upto=batch_id)
+        return (
+            register.join(current, "position_id")
+            .groupBy("warehouse", "product")
+            .agg(
+                F.max("max_amount").alias("max_amount"),
+                F.min("min_amount").alias("min_amount"),
+                F.sum("sum_amount").cast("decimal(28,2)").alias("sum_amount"),
+                F.sum("n_amounts").alias("n_amounts"),
+            )
+        )
+
+    writer = publish_after(
+        batch_writer(f"{out}/positions", POSITION_STATS_SCHEMA, ["position_id"], COMPACT_EVERY),
+        by_product,
+        batch_writer(f"{out}/stats", PRODUCT_STATS_SCHEMA, ["warehouse", "product"], COMPACT_EVERY),
+    )
+    return [start(by_position, _ckpt(out, "positions"), "update", writer, once)]
 
 
 def read_amount_stats_by_product(spark: SparkSession, out: str) -> DataFrame:
@@ -143,46 +167,38 @@ def read_first_wave_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # Two-wave retweet path counts -------------------------------------------------
 
-PATH_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("message_id", T.LongType()),
-        T.StructField("weight", T.LongType()),
-    ]
-)
+EDGE_KEYS = ["user_id", "subscriber_id", "message_id"]
+EDGE_SCHEMA = T.StructType([T.StructField(name, T.LongType()) for name in [*EDGE_KEYS, "edges"]])
+# Up to this many changed message ids (a few megabytes) are broadcast to pick the edges to recount.
+MAX_CHANGED_IDS = 500_000
 
 
-def start_retweet_paths(
-    retweets: DataFrame, hops: DataFrame, messages: DataFrame, out: str, once: bool = True
+def start_retweet_counts(
+    retweets: DataFrame, messages: DataFrame, out: str, once: bool = True
 ) -> list[StreamingQuery]:
-    """Stage 1 of the two-wave count: append every first- and second-wave path.
-
-    ``retweets`` and ``hops`` are two streams over the same retweet source.
-    First-wave rows come from a stream-static join with the messages; second-
-    wave rows from a stream-stream join of first-wave rows with the retweet
-    stream, which pairs rows whichever arrives first, so a second-wave retweet
-    may arrive before the retweet it extends. Each path carries the number of
-    copies of its message row as weight.
+    """Running first- plus second-wave path counts per (author, message), in any arrival order.
+
+    The stream only counts equal retweets. After each batch, the messages it
+    touched are counted anew from these edge counts, without listing a path;
+    if it touched very many, all messages are.
     """
-    edges = retweets.where(F.col("user_id").isNotNull() & F.col("message_id").isNotNull())
-    first = edges.join(cut_lineage(authored(messages), "stream-static-posts"), ["user_id", "message_id"])
-    step = hops.where(F.col("user_id").isNotNull() & F.col("message_id").isNotNull()).select(
-        F.col("user_id").alias("via_id"), F.col("message_id").alias("via_message")
+    spark = retweets.sparkSession
+    posts = cut_lineage(authored(messages), "stream-static-posts")
+
+    def totals(batch_id: int) -> DataFrame:
+        edges = read_latest(spark, f"{out}/edges", EDGE_SCHEMA, EDGE_KEYS, upto=batch_id)
+        batch = read_batches(spark, f"{out}/edges", EDGE_SCHEMA, after=batch_id - 1, upto=batch_id)
+        changed = batch.select("message_id").distinct()
+        if changed.count() <= MAX_CHANGED_IDS:
+            edges = edges.join(F.broadcast(changed), "message_id", "left_semi")
+        return paths_over_edges(posts, edges).withColumnRenamed("total_number_retweets", "n")
+
+    writer = publish_after(
+        batch_writer(f"{out}/edges", EDGE_SCHEMA, EDGE_KEYS, COMPACT_EVERY),
+        totals,
+        batch_writer(f"{out}/totals", PAIR_COUNT_SCHEMA, ["user_id", "message_id"], COMPACT_EVERY),
     )
-    second = first.join(
-        step,
-        (first.subscriber_id == step.via_id) & (first.message_id == step.via_message),
-    ).select("user_id", "message_id", F.col("copies").alias("weight"))
-    paths = first.select("user_id", "message_id", F.col("copies").alias("weight")).unionByName(second)
-    return [start(paths, _ckpt(out, "paths"), "append", f"{out}/paths", once)]
-
-
-def start_retweet_totals(spark: SparkSession, out: str, once: bool = True) -> list[StreamingQuery]:
-    """Stage 2: running path totals per (author, message) from stage 1's output stream."""
-    paths = spark.readStream.schema(PATH_SCHEMA).parquet(f"{out}/paths")
-    totals = paths.groupBy("user_id", "message_id").agg(F.sum("weight").alias("n"))
-    writer = batch_writer(f"{out}/totals", PAIR_COUNT_SCHEMA, ["user_id", "message_id"], COMPACT_EVERY)
-    return [start(totals, _ckpt(out, "totals"), "update", writer, once)]
+    return [start(edge_counts(retweets), _ckpt(out, "edges"), "update", writer, once)]
 
 
 def read_retweet_counts(spark: SparkSession, out: str) -> DataFrame:
