@@ -31,3 +31,17 @@ def test_odd_rows(spark):
     rows = score_texts(docs, "doc_id = 1").collect()
     assert len(rows) == 4 and sorted(r.trains for r in rows) == [False, False, True, True]
     assert score_texts(docs.limit(0), "true").count() == 0
+
+
+def test_many_contexts_keep_counts_of_their_own(spark):
+    """Each word is given by the two before it, which makes thousands of contexts."""
+    rng = random.Random(5)
+    follows, texts = {}, []
+    for _ in range(6000):
+        words = [rng.randrange(120), rng.randrange(120)]
+        while len(words) < 40:
+            words.append(follows.setdefault((words[-2], words[-1]), rng.randrange(120)))
+        texts.append(" ".join(f"w{w}" for w in words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held = score_texts(docs, "doc_id % 5 != 1").where("NOT trains").collect()
+    assert -sum(r.score for r in held) / log10(2) < 1.2 * sum(r.n_tokens for r in held)

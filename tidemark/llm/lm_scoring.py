@@ -3,14 +3,14 @@
 Each word belongs to one of 256 classes: frequent words have their own, the others share one by
 their hash, and words seen at most once in training share the last. A text's probability is that
 of its classes, bit by bit, times each word's share of its class. Every bit is predicted from
-several hashed contexts; the predictions are mixed in the logistic domain with weights that a gate
-selects and that each text refines as it is read. Counts come from all training texts.
+several contexts of up to three classes; each context has counts of its own, over all training
+texts. The predictions are mixed in the logistic domain with weights that a gate selects and that
+each text refines after every token.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -24,11 +24,16 @@ from tidemark.session import cut_lineage
 
 END = np.uint64(0xE0D)
 OWN, SHARED, RARE = 127, 127, 255
-SLOTS, CONTEXTS, PARTS = 1 << 18, 4, 16
-#: Texts with this many tokens share a vocabulary; a text's weights are refined after each block.
-CHUNK, BLOCK, RATE = 2_000_000, 256, 0.002
-#: First weights of the contexts, without and with enough counts in the longest one.
-WEIGHTS = np.asarray([[0.15, 0.45, 0.2, 0.2], [0.0, 0.25, 0.55, 0.2]], np.float32)
+#: Texts with this many tokens share a vocabulary and look up their counts together.
+CHUNK = 2_000_000
+#: Contexts are dealt into a part for each so many training tokens, and this many at least.
+PART, PARTS = 1_000_000, 128
+#: A gate for each pair of levels of the counts in the contexts of two and of three classes.
+CONTEXTS, LEVELS, GATES = 5, (3, 30), 9
+#: First weights of the contexts, and how fast a text refines them.
+FIRST, RATE = np.asarray([0.05, 0.2, 0.35, 0.1, 0.3]), 0.002
+#: Texts scored side by side.
+ABREAST = 4096
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,78 +66,107 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
-def contexts(classes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-    """For each token the hash of: nothing, the class before, the two before, the one before that."""
-    at = np.arange(len(classes)) - np.repeat(starts, np.diff(np.append(starts, len(classes))))
-    before = [np.where(at >= k, classes[np.maximum(np.arange(len(classes)) - k, 0)], 256).astype(np.uint32) for k in (1, 2)]
-    a, b = before
-    return [(x * np.uint32(2654435761)) ^ np.uint32(i * 0x5BD1E995 & 0xFFFFFFFF) for i, x in enumerate((np.zeros_like(a), a, a * np.uint32(257) + b, b))]
-
-
-def slots(context: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """Where the table of a context keeps the next bit after the bits in ``node``."""
-    x = (context + node) * np.uint32(0x85EBCA6B)
-    return (x ^ (x >> np.uint32(15))) % np.uint32(SLOTS)
-
-
-@dataclass(frozen=True)
-class BitModel:
-    """``odds``: the log odds of a one by context and slot; ``sure``: slots with enough counts."""
-
-    odds: np.ndarray
-    sure: np.ndarray
-
-    def log2(self, texts: list[np.ndarray]) -> np.ndarray:
-        """The log2 probability of each text's classes."""
-        lengths = np.asarray([len(t) for t in texts])
-        classes, starts = np.concatenate(texts).astype(np.uint32), np.cumsum(lengths) - lengths
-        found = contexts(classes, starts)
-        doc = np.repeat(np.arange(len(texts)), lengths)
-        block = (np.arange(len(classes)) - starts[doc]) // BLOCK
-        order = np.argsort(block, kind="stable")
-        edges = np.searchsorted(block[order], np.arange(block.max() + 2))
-        weights = np.tile(WEIGHTS, (len(texts), 8, 1, 1)).reshape(-1, CONTEXTS)  # by text, bit and gate
-        total = np.zeros(len(texts))
-        for first, last in zip(edges, edges[1:]):
-            mine = order[first:last]
-            here, owner, own = classes[mine], doc[mine], [c[mine] for c in found]
-            for k in range(8):
-                node = (np.uint32(1) << np.uint32(k)) | (here >> np.uint32(8 - k))
-                bit = ((here >> np.uint32(7 - k)) & np.uint32(1)).astype(np.float32)
-                at = [slots(c, node) for c in own]
-                seen = np.stack([odds[a] for odds, a in zip(self.odds, at)], axis=1)
-                gate = (owner * 8 + k) * 2 + self.sure[at[2]]
-                mixed = np.clip(np.einsum("ij,ij->i", seen, weights[gate]), -20, 20)
-                chance = 1 / (1 + np.exp(-mixed))
-                total -= np.bincount(owner, np.logaddexp(0, np.where(bit > 0, -mixed, mixed)), len(texts))
-                error = (bit - chance) * RATE
-                for c in range(CONTEXTS):
-                    weights[:, c] += np.bincount(gate, error * seen[:, c], len(weights))
-        return total / np.log(2)
-
-
-def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Zeros and ones by context and slot over a task's texts, in PARTS rows for each context."""
-    counts = np.zeros((CONTEXTS, 2, SLOTS), np.int64)
-    for batch in batches:
-        texts = [np.frombuffer(c.as_py(), np.uint8) for c in batch.column(0)]
-        lengths = np.asarray([len(t) for t in texts])
-        if not len(texts):
-            continue
-        classes = np.concatenate(texts).astype(np.uint32)
-        for c, context in enumerate(contexts(classes, np.cumsum(lengths) - lengths)):
-            for k in range(8):
-                at = slots(context, (np.uint32(1) << np.uint32(k)) | (classes >> np.uint32(8 - k)))
-                bit = ((classes >> np.uint32(7 - k)) & np.uint32(1)).astype(bool)
-                counts[c, 0] += np.bincount(at[~bit], minlength=SLOTS)
-                counts[c, 1] += np.bincount(at[bit], minlength=SLOTS)
-    parts = counts.reshape(CONTEXTS, 2, PARTS, -1).transpose(0, 2, 1, 3).reshape(CONTEXTS * PARTS, -1)
-    yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([p.astype("<i8").tobytes() for p in parts], pa.binary())], names=["part", "counts"])
-
-
-def _add(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(c.as_py(), "<i8") for c in table.column("counts"))
-    return pa.table({"part": table.column("part")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all first bytes before all second ones."""
+    planes = np.ascontiguousarray(numbers.reshape(-1, 1).view(np.uint8).T)
+    return planes.nbytes.to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
+def pairs(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each context and token one number: the context's kind and classes, then the token's class.
+
+    The contexts are nothing, the class before, the two before, the one before that, the three before.
+    """
+    now = classes.astype(np.uint64)
+    at = np.arange(len(now)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    a, b, c = (np.where(at >= k, np.roll(now, k), np.uint64(256)) for k in (1, 2, 3))
+    nine = np.uint64(9)
+    found = (np.zeros_like(a), a, b << nine | a, b, (c << nine | b) << nine | a)
+    return np.stack([(np.uint64(i << 27) | x) << np.uint64(8) | now for i, x in enumerate(found)])
+
+
+def part_of(pair: np.ndarray, parts: int) -> np.ndarray:
+    """The part that counts a pair; all pairs of a context have the same."""
+    x = (pair >> np.uint64(8)) * np.uint64(0x9E3779B97F4A7C15)
+    return ((x >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+
+
+def path_counts(pair: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For sorted pairs, how often their context came before a class with the same first 0 to 8 bits."""
+    paths = np.empty((len(pair), 9), np.float32)
+    for bits in range(9):
+        node = pair >> np.uint64(8 - bits)
+        starts = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+        paths[:, bits] = np.repeat(np.add.reduceat(counts, starts), np.diff(np.append(starts, len(pair))))
+    return paths
+
+
+def _count_pairs(parts: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A chunk's pairs and how often its training texts have them, in a row for each part."""
+        for batch in batches:
+            for row in batch.to_pylist():
+                lengths = np.asarray(row["n_tokens"])
+                trains = np.repeat(np.asarray(row["trains"], np.uint64), lengths)
+                found = np.sort((pairs(np.frombuffer(row["classes"], np.uint8), lengths) << np.uint64(1) | trains).ravel())
+                pair = found >> np.uint64(1)
+                starts = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
+                pair, counts = pair[starts], np.add.reduceat(found & np.uint64(1), starts).astype(np.uint32)
+                part = part_of(pair, parts)
+                order = np.argsort(part, kind="stable")
+                here, firsts = np.unique(part[order], return_index=True)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(here, pa.int32()), pa.array([row["chunk"]] * len(here), pa.int64()),
+                    pa.array([pack(x) for x in np.split(pair[order], firsts[1:])], pa.binary()),
+                    pa.array([pack(x) for x in np.split(counts[order], firsts[1:])], pa.binary())], names=["part", "chunk", "pairs", "counts"])
+    return count
+
+
+def _total(table: pa.Table) -> pa.Table:
+    """The counts of a part over all chunks, for each chunk in the order of its own pairs."""
+    asked = [unpack(x.as_py(), np.uint64) for x in table.column("pairs")]
+    counts = np.concatenate([unpack(x.as_py(), np.uint32) for x in table.column("counts")])
+    pair, at = np.unique(np.concatenate(asked), return_inverse=True)
+    paths = path_counts(pair, np.bincount(at, counts, len(pair)))
+    answers = np.split(at, np.cumsum([len(x) for x in asked])[:-1])
+    return pa.table({"part": table.column("part"), "chunk": table.column("chunk"), "paths": pa.array([pack(paths[x].T) for x in answers], pa.binary())})
+
+
+def predictions(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By pair and bit: the log odds of the bit that the class has, and the level of the count behind them."""
+    same, other = paths[:, 1:], paths[:, :-1] - paths[:, 1:]
+    return np.log((same + np.float32(0.4)) / (other + np.float32(0.4))), np.digitize(paths[:, :-1], LEVELS).astype(np.uint8)
+
+
+def log2_chances(paths: np.ndarray, at: np.ndarray, lengths: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The log2 probability of each text's classes; each text refines its weights token by token."""
+    odds, levels = predictions(paths)
+    total, firsts = np.zeros(len(lengths)), np.cumsum(lengths) - lengths
+    by_length = np.argsort(-lengths, kind="stable")
+    for group in range(0, len(lengths), ABREAST):
+        texts = by_length[group:group + ABREAST]
+        weights = np.tile(start.astype(np.float32).reshape(-1, CONTEXTS), (len(texts), 1))
+        rows = np.arange(len(texts) * 8).reshape(-1, 8) * GATES
+        loss, left = np.zeros(len(texts)), len(texts)
+        for i in range(lengths[texts[0]]):
+            while lengths[texts[left - 1]] <= i:
+                left -= 1
+            mine = at[firsts[texts[:left]] + i]
+            x = odds[mine].transpose(0, 2, 1)
+            gate = rows[:left] + levels[mine[:, 2]] * 3 + levels[mine[:, 4]]
+            own = weights[gate]
+            mixed = np.clip((own * x).sum(axis=2), -20, 20)
+            away = np.exp(-mixed)
+            loss[:left] += np.log1p(away).sum(axis=1)
+            weights[gate] = own + (np.float32(RATE) * away / (1 + away))[:, :, None] * x
+        total[texts] = -loss
+    return total / np.log(2)
 
 
 def score_texts(docs: DataFrame, trains: str) -> DataFrame:
@@ -172,32 +206,47 @@ def score_texts(docs: DataFrame, trains: str) -> DataFrame:
                          np.where(total == 1, np.log10(max(1 - unseen, 1e-9) / max(n1, 1)), np.log10(unseen)))
         codes = [np.frombuffer(c, "<u4") for c in texts["codes"]]
         return pd.DataFrame({
-            "doc_id": texts["doc_id"], "trains": texts["trains"], "n_bytes": texts["n_bytes"], "n_tokens": [len(c) for c in codes],
-            "n_known": [int((total[c] > 0).sum()) for c in codes], "base_score": [float(base[c].sum()) for c in codes],
-            "share": [float(share[c].sum()) for c in codes], "classes": [kinds[c].tobytes() for c in codes]})
+            "chunk": texts["chunk"][:1], "doc_id": [list(texts["doc_id"])], "trains": [list(texts["trains"])], "n_bytes": [list(texts["n_bytes"])],
+            "n_tokens": [[len(c) for c in codes]], "n_known": [[int((total[c] > 0).sum()) for c in codes]],
+            "base_score": [[float(base[c].sum()) for c in codes]], "share": [[float(share[c].sum()) for c in codes]],
+            "classes": [kinds[np.concatenate(codes)].tobytes()]})
 
     # Ids pass through pandas as text, which keeps nulls and large numbers apart.
     texts = rows.where("codes IS NOT NULL").select("chunk", F.col("doc_id").cast("string").alias("doc_id"), "trains", "n_bytes", "codes")
+    by_text = "doc_id array<string>, trains array<boolean>, n_bytes array<long>, n_tokens array<long>, n_known array<long>, base_score array<double>, share array<double>"
     classed = cut_lineage(
         texts.groupBy("chunk").cogroup(words.select("chunk", "code", "total", kind.alias("class")).groupBy("chunk")).applyInPandas(
-            classify, "doc_id string, trains boolean, n_bytes long, n_tokens long, n_known long, base_score double, share double, classes binary"), "classes")
-    counted = classed.where("trains").select("classes").mapInArrow(_count_bits, "part int, counts binary")
-    counts = np.zeros((CONTEXTS * PARTS, 2 * SLOTS // PARTS), np.int64)
-    for row in counted.groupBy("part").applyInArrow(_add, "part int, counts binary").collect():  # a fixed eight megabytes
-        counts[row.part] = np.frombuffer(bytes(row.counts), "<i8")
-    zeros, ones = counts.reshape(CONTEXTS, PARTS, 2, -1).transpose(2, 0, 1, 3).reshape(2, CONTEXTS, SLOTS)
-    model = docs.sparkSession.sparkContext.broadcast(BitModel(
-        np.log((ones + 0.4) / (zeros + 0.4)).astype(np.float32), (zeros[2] + ones[2] >= 30).astype(np.int64)))
+            classify, f"chunk long, {by_text}, classes binary"), "classes")
+    parts = PARTS + n // PART
+    counted = classed.select("chunk", "trains", "n_tokens", "classes").mapInArrow(_count_pairs(parts), "part int, chunk long, pairs binary, counts binary")
+    answers = counted.groupBy("part").applyInArrow(_total, "part int, chunk long, paths binary")
+
+    def places(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For a chunk's tokens, the places of their pairs among all pairs of the chunk, by part."""
+        lengths = np.asarray(row["n_tokens"])
+        pair, at = np.unique(pairs(np.frombuffer(row["classes"], np.uint8), lengths), return_inverse=True)
+        place = np.empty(len(pair), np.int32)
+        place[np.argsort(part_of(pair, parts), kind="stable")] = np.arange(len(pair), dtype=np.int32)
+        return lengths, place[at.reshape(CONTEXTS, -1)].T.copy()
+
+    def gather(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        packed = [x.as_py() for x in answers.sort_by("part").column("paths")]
+        return chunk.append_column("paths", pa.array([packed], pa.list_(pa.binary())))
+
+    ready = cut_lineage(classed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        gather, f"chunk long, {by_text}, classes binary, paths array<binary>"), "context-counts")
+    start = np.tile(FIRST, 8 * GATES)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for first in range(0, whole.num_rows, 1000):
-                batch = whole.slice(first, 1000)
-                bits = model.value.log2([np.frombuffer(c.as_py(), np.uint8) for c in batch.column("classes")])
-                score = bits * np.log10(2) + batch.column("share").to_numpy()
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(score)], names=[*batch.schema.names[:-2], "score"])
-
-    result = classed.mapInArrow(scored, "doc_id string, trains boolean, n_bytes long, n_tokens long, n_known long, base_score double, score double")
+        for batch in batches:
+            for row in batch.to_pylist():
+                lengths, at = places(row)
+                paths = np.concatenate([unpack(x, np.float32).reshape(9, -1).T for x in row["paths"]])
+                score = log2_chances(paths, at, lengths, start) * np.log10(2) + np.asarray(row["share"])
+                names = ["doc_id", "trains", "n_bytes", "n_tokens", "n_known", "base_score"]
+                yield pa.RecordBatch.from_arrays([pa.array(row[x], batch.schema.field(x).type.value_type) for x in names] + [pa.array(score)], names=[*names, "score"])
+
+    result = ready.drop("chunk").mapInArrow(scored, "doc_id string, trains boolean, n_bytes long, n_tokens long, n_known long, base_score double, score double")
     return result.withColumns({
         "doc_id": F.col("doc_id").cast("long"), "train_tokens": F.lit(n).cast("long"),
         "bits_per_byte": -F.col("score") / F.lit(float(np.log10(2))) / F.greatest("n_bytes", F.lit(1))})
