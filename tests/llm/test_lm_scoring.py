@@ -33,7 +33,7 @@ def test_odd_rows(spark):
     assert score_texts(docs.limit(0), "true").count() == 0
 
 
-def test_many_contexts_keep_counts_of_their_own(spark):
+def test_many_contexts_keep_own_counts_and_get_learned_weights(spark):
     """Each word is given by the two before it, which makes thousands of contexts."""
     rng = random.Random(5)
     follows, texts = {}, []
@@ -44,4 +44,4 @@ def test_many_contexts_keep_counts_of_their_own(spark):
         texts.append(" ".join(f"w{w}" for w in words))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     held = score_texts(docs, "doc_id % 5 != 1").where("NOT trains").collect()
-    assert -sum(r.score for r in held) / log10(2) < 1.2 * sum(r.n_tokens for r in held)
+    assert -sum(r.score for r in held) / log10(2) < 0.85 * sum(r.n_tokens for r in held)

@@ -4,8 +4,8 @@ Each word belongs to one of 256 classes: frequent words have their own, the othe
 their hash, and words seen at most once in training share the last. A text's probability is that
 of its classes, bit by bit, times each word's share of its class. Every bit is predicted from
 several contexts of up to three classes; each context has counts of its own, over all training
-texts. The predictions are mixed in the logistic domain with weights that a gate selects and that
-each text refines after every token.
+texts. The predictions are mixed in the logistic domain with weights that a gate selects. The
+weights are learned from the training texts, and each text refines them after every token.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ CHUNK = 2_000_000
 PART, PARTS = 1_000_000, 128
 #: A gate for each pair of levels of the counts in the contexts of two and of three classes.
 CONTEXTS, LEVELS, GATES = 5, (3, 30), 9
-#: First weights of the contexts, and how fast a text refines them.
+#: Weights before any training, and how fast a text refines them.
 FIRST, RATE = np.asarray([0.05, 0.2, 0.35, 0.1, 0.3]), 0.002
-#: Texts scored side by side.
-ABREAST = 4096
+#: Tokens between two steps of learning, and texts scored side by side.
+STEP, ABREAST = 32_768, 4096
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,6 +144,32 @@ def predictions(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.log((same + np.float32(0.4)) / (other + np.float32(0.4))), np.digitize(paths[:, :-1], LEVELS).astype(np.uint8)
 
 
+def learn(paths: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights by bit and gate that suit training tokens, and how many tokens each is from.
+
+    ``at`` has the rows of ``paths`` for each token and context. A token's own count is taken off,
+    as a text that is not in the counts has none. One Newton step follows each STEP tokens.
+    """
+    odds, levels = predictions(np.maximum(paths - 1, 0))
+    weights = np.tile(FIRST, (8, GATES, 1))
+    bend = np.tile(np.eye(CONTEXTS) * 20, (8, GATES, 1, 1))
+    seen = np.zeros((8, GATES))
+    for first in range(0, len(at), STEP):
+        mine = at[first:first + STEP]
+        found, gates = odds[mine], levels[mine[:, 2]] * 3 + levels[mine[:, 4]]
+        for k in range(8):
+            order = np.argsort(gates[:, k], kind="stable")
+            x = found[order, :, k]
+            ends = np.cumsum(np.bincount(gates[:, k], minlength=GATES))
+            for gate, (a, b) in enumerate(zip(np.append(0, ends), ends)):
+                if a < b:
+                    wrong = 1 / (1 + np.exp(np.clip(x[a:b] @ weights[k, gate].astype(np.float32), -20, 20)))
+                    bend[k, gate] += (x[a:b] * (wrong * (1 - wrong))[:, None]).T @ x[a:b]
+                    weights[k, gate] += np.linalg.solve(bend[k, gate], wrong @ x[a:b])
+                    seen[k, gate] += b - a
+    return weights, seen
+
+
 def log2_chances(paths: np.ndarray, at: np.ndarray, lengths: np.ndarray, start: np.ndarray) -> np.ndarray:
     """The log2 probability of each text's classes; each text refines its weights token by token."""
     odds, levels = predictions(paths)
@@ -230,12 +256,22 @@ def score_texts(docs: DataFrame, trains: str) -> DataFrame:
         return lengths, place[at.reshape(CONTEXTS, -1)].T.copy()
 
     def gather(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        row = chunk.select(["trains", "n_tokens", "classes"]).to_pylist()[0]
+        lengths, at = places(row)
         packed = [x.as_py() for x in answers.sort_by("part").column("paths")]
-        return chunk.append_column("paths", pa.array([packed], pa.list_(pa.binary())))
+        paths = np.concatenate([unpack(x, np.float32).reshape(9, -1).T for x in packed])
+        weights, seen = learn(paths, at[np.repeat(row["trains"], lengths)])
+        return (chunk.append_column("paths", pa.array([packed], pa.list_(pa.binary())))
+                .append_column("weights", pa.array([weights.ravel()], pa.list_(pa.float64())))
+                .append_column("seen", pa.array([seen.repeat(CONTEXTS)], pa.list_(pa.float64()))))
 
     ready = cut_lineage(classed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        gather, f"chunk long, {by_text}, classes binary, paths array<binary>"), "context-counts")
+        gather, f"chunk long, {by_text}, classes binary, paths array<binary>, weights array<double>, seen array<double>"), "context-counts")
     start = np.tile(FIRST, 8 * GATES)
+    learned = ready.select(F.posexplode(F.arrays_zip("weights", "seen")).alias("place", "w")).groupBy("place").agg(
+        F.sum(F.col("w.weights") * F.col("w.seen")).alias("total"), F.sum("w.seen").alias("seen"))
+    for row in learned.where("seen > 0").collect():  # a row for each weight
+        start[row.place] = row.total / row.seen
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -246,7 +282,7 @@ def score_texts(docs: DataFrame, trains: str) -> DataFrame:
                 names = ["doc_id", "trains", "n_bytes", "n_tokens", "n_known", "base_score"]
                 yield pa.RecordBatch.from_arrays([pa.array(row[x], batch.schema.field(x).type.value_type) for x in names] + [pa.array(score)], names=[*names, "score"])
 
-    result = ready.drop("chunk").mapInArrow(scored, "doc_id string, trains boolean, n_bytes long, n_tokens long, n_known long, base_score double, score double")
+    result = ready.drop("chunk", "weights", "seen").mapInArrow(scored, "doc_id string, trains boolean, n_bytes long, n_tokens long, n_known long, base_score double, score double")
     return result.withColumns({
         "doc_id": F.col("doc_id").cast("long"), "train_tokens": F.lit(n).cast("long"),
         "bits_per_byte": -F.col("score") / F.lit(float(np.log10(2))) / F.greatest("n_bytes", F.lit(1))})
