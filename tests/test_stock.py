@@ -233,3 +233,13 @@ def test_gaps_longer_than_a_day(spark):
     readings = spark.createDataFrame([(1, None, t) for t in times] + [(None, None, 9 * day)], "position_id long, amount decimal(18,2), event_time long")
     assert sorted(map(tuple, S.position_reading_gaps(readings).collect())) == [
         (1, 10 + day, 11 + 2 * day, day + 1), (1, 11 + 2 * day, 5 * day, 3 * day - 11)]
+
+
+def test_positions_without_any_reading_time(spark):
+    positions = spark.createDataFrame([(1, " w-1", "P", 5), (2, "W-1", "P", 5), (3, "W-1", "P", 5)], STOCK_POSITIONS)
+    readings = spark.createDataFrame(
+        [(1, D("2.00"), None), (1, D("3.00"), None), (2, D("0.00"), None), (2, D("0.00"), None), (3, D("9.00"), None), (3, D("0.00"), 7)],
+        STOCK_READINGS,
+    )
+    assert sorted(map(tuple, S.out_of_stock_positions(positions, readings).collect())) == [(2, None), (3, 7)]
+    assert [tuple(r) for r in S.warehouse_stock_totals(positions, readings).collect()] == [("W-1", 3, D("3.00"))]

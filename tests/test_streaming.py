@@ -144,3 +144,21 @@ def test_change_log_compaction(spark, workdir):
     assert got == [(1, D("3.00"), 3), (2, None, 5), (3, D("4.00"), 4)]
     as_of_1 = sorted(map(tuple, read_latest(spark, path, schema, ["position_id"], upto=1).collect()))
     assert as_of_1 == [(1, D("1.00"), 1), (2, D("2.00"), 2)]
+
+
+def test_cascade_reach_any_order(spark, workdir):
+    tables, out = f"{workdir}/tables", f"{workdir}/out"
+    messages = spark.createDataFrame([(1, 11), (1, 11), (2, 11), (3, 13), (9, 19), (None, 13)], MESSAGES)
+    # Made-up retweets: the ends of a chain come before its start; a cycle, repeats, nulls, a self-retweet.
+    files = [
+        [(5, 6, 11), (6, 7, 11), (3, 3, 13), (2, 8, 11), (7, None, 11)],
+        [(4, 5, 11), (7, 4, 11), (5, 6, 11), (3, 1, 13), (None, 1, 13)],
+        [(1, 4, 11), (1, 2, 13), (2, 3, 13), (1, 4, 11), (2, 6, 12)],
+    ]
+    for i, rows in enumerate(files):
+        add_file(spark, tables, "retweets", rows, RETWEETS)
+        if i != 1:  # the second run resumes with two files
+            run(J.start_cascade_reach(one_file_at_a_time(spark, tables, "retweets", RETWEETS), messages, out))
+    full = spark.read.parquet(f"{tables}/retweets.parquet")
+    wanted = bag(C.cascade_reach(messages, full).drop("max_depth"))
+    assert wanted and bag(J.read_cascade_reach(spark, out)) == wanted

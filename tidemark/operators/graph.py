@@ -10,6 +10,7 @@ edge lists keep only tokens made of digits.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import DIGITS, split_keep_empty
@@ -210,3 +211,82 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         if changed == 0:
             break
     return labels
+
+
+def graph_nodes(adjacency: DataFrame) -> DataFrame:
+    """Distinct ids that own a usable line or are named as a neighbour."""
+    named = neighbour_tokens(adjacency).select(F.col("neighbour").alias("id"))
+    return usable_lines(adjacency).select("id").unionByName(named).distinct()
+
+
+def joined_pairs(adjacency: DataFrame) -> DataFrame:
+    """Undirected edges ``(a, b)``, ``a < b``: once each, whichever side lists them; no self edges."""
+    return (
+        neighbour_tokens(adjacency)
+        .where(F.col("id") != F.col("neighbour"))
+        .select(F.least("id", "neighbour").alias("a"), F.greatest("id", "neighbour").alias("b"))
+        .distinct()
+    )
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("id"), F.col("b").alias("other")).unionByName(
+        pairs.select(F.col("b").alias("id"), F.col("a").alias("other"))
+    )
+
+
+def node_clustering(adjacency: DataFrame) -> DataFrame:
+    """Neighbours, triangles and clustering coefficient of every node.
+
+    The coefficient is the share of a node's pairs of neighbours that are joined themselves;
+    null with fewer than two neighbours. Every edge is directed from the node with fewer to the
+    one with more neighbours, so that even a hub has few outgoing edges (at most the square root
+    of twice the number of edges), and a triangle is found once, from the pair of edges that
+    leave its first node. No node's neighbours are paired with each other as a whole.
+    """
+    pairs = cut_lineage(joined_pairs(adjacency), "edges")
+    degrees = cut_lineage(_both_ways(pairs).groupBy("id").agg(F.count(F.lit(1)).alias("neighbours")), "degrees")
+    low = degrees.select(F.col("id").alias("a"), F.struct("neighbours", "id").alias("rank_a"))
+    high = degrees.select(F.col("id").alias("b"), F.struct("neighbours", "id").alias("rank_b"))
+    ranked = pairs.join(low, "a").join(high, "b").select(F.array_sort(F.array("rank_a", "rank_b")).alias("ends"))
+    directed = cut_lineage(ranked.select(F.col("ends")[0]["id"].alias("first"), F.col("ends")[1].alias("to")), "edges")
+    wedges = directed.join(directed.withColumnRenamed("to", "next"), "first").where(F.col("to") < F.col("next"))
+    closed = wedges.select("first", F.col("to.id").alias("second"), F.col("next.id").alias("third")).join(
+        directed.select(F.col("first").alias("second"), F.col("to.id").alias("third")), ["second", "third"]
+    )
+    triangles = closed.select(F.explode(F.array("first", "second", "third")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    counted = graph_nodes(adjacency).join(degrees, "id", "left").join(triangles, "id", "left").select(
+        "id", *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("neighbours", "triangles")]
+    )
+    possible = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return counted.withColumn("clustering", F.when(F.col("neighbours") > 1, F.col("triangles") / possible))
+
+
+def node_cores(adjacency: DataFrame) -> DataFrame:
+    """How deep each node lies: the greatest k for which it is in a group joined k-fold inside.
+
+    Each node starts with its number of neighbours and then, round after round, falls to the
+    greatest k for which k of its neighbours still have k or more; where nothing falls any more,
+    that is its core. A node's neighbours are counted by value, and values above its own count
+    as its own, so a hub brings no more rows together than its core number. Only neighbours of
+    nodes that fell are looked at again.
+    """
+    pairs = cut_lineage(_both_ways(joined_pairs(adjacency)), "edges")
+    cores = cut_lineage(pairs.groupBy("id").agg(F.count(F.lit(1)).alias("core")).withColumn("fell", F.lit(True)), "cores")
+    by_value = Window.partitionBy("id").orderBy(F.desc("value"))
+    while not cores.where("fell").isEmpty():
+        again = pairs.join(cores.where("fell").select(F.col("id").alias("other")), "other", "left_semi").select("id").distinct()
+        own = cores.select("id", "core").join(again, "id", "left_semi")
+        values = (
+            pairs.join(own, "id")
+            .join(cores.select(F.col("id").alias("other"), F.col("core").alias("theirs")), "other")
+            .groupBy("id", F.least("core", "theirs").alias("value"))
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        held = values.withColumn("n", F.sum("n").over(by_value)).groupBy("id").agg(F.max(F.least("value", "n")).alias("now"))
+        cores = cut_lineage(
+            cores.join(held, "id", "left").select(
+                "id", F.coalesce("now", "core").alias("core"), F.coalesce(F.col("now") < F.col("core"), F.lit(False)).alias("fell")),
+            "cores",
+        )
+    return graph_nodes(adjacency).join(cores, "id", "left").select("id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))

@@ -215,15 +215,16 @@ def position_register_latest(positions: DataFrame) -> DataFrame:
 
 
 def out_of_stock_positions(positions: DataFrame, readings: DataFrame) -> DataFrame:
-    """Registered positions whose readings at the latest time are all exactly zero.
+    """Registered positions whose current readings are all exactly zero.
 
     ``max(struct(time, not_zero))`` finds in one partial aggregation whether
-    any reading tied at the latest time is non-zero or null.
+    any reading tied at the latest time is non-zero or null. A null time is
+    lowest, so it counts only for a position that has no other; ``since`` is
+    then null.
     """
     flag = (F.col("amount").isNull() | (F.col("amount") != 0)).cast("int")
     latest = (
         _known(readings)
-        .where(F.col("event_time").isNotNull())
         .groupBy("position_id")
         .agg(F.max(F.struct(F.col("event_time").alias("t"), flag.alias("not_zero"))).alias("m"))
         .where(F.col("m.not_zero") == 0)
@@ -248,11 +249,16 @@ def current_reading(readings: DataFrame) -> DataFrame:
 
 
 def warehouse_stock_totals(positions: DataFrame, readings: DataFrame) -> DataFrame:
-    """Total current stock and stocked positions per normalised warehouse code."""
+    """Total current stock and stocked positions per normalised warehouse code.
+
+    A position's stock is its greatest amount at its latest time, or of all its
+    readings if none has a time: as the lowest value, a null time wins only there.
+    """
     registration = position_register_latest(positions).select(
         "position_id", F.upper(F.trim("warehouse")).alias("warehouse")
     )
-    current = current_reading(readings).where(F.col("amount").isNotNull())
+    newest = F.max(F.struct("event_time", "amount"))["amount"]
+    current = _known(readings).groupBy("position_id").agg(newest.alias("amount")).where(F.col("amount").isNotNull())
     return (
         registration.join(current, "position_id")
         .groupBy("warehouse")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import cascades as C
+from tidemark.operators import network as N
 from tidemark.operators.sketches import approx_distinct, heavy_hitters
 from tidemark.session import fresh_folder
 from tidemark.sources.files import write_parquet
@@ -346,3 +347,11 @@ def approx_distinct_retweeters_from_tables(spark: SparkSession, tables_dir: str)
 
 def approx_top_retweeted_messages_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_hitters(read_table(spark, tables_dir, "retweets"), "message_id")
+
+
+def user_influence_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.user_influence(read_table(spark, tables_dir, "retweets"))
+
+
+def mutual_retweet_circles_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.retweet_circles(read_table(spark, tables_dir, "retweets"))

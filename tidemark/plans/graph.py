@@ -151,3 +151,24 @@ reach(id, other) USING KEY (id, other) AS (
   SELECT r.id, e.b FROM reach r JOIN e ON e.a = r.other)
 SELECT id, min(other) AS component FROM reach GROUP BY id
 """
+
+
+def node_clustering_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.node_clustering(read_table(spark, tables_dir, "adjacency"))
+
+
+NODE_CLUSTERING_SQL = f"""
+WITH {_LINES_CTE},
+e AS (SELECT id AS a, neighbour AS b FROM nb WHERE id <> neighbour UNION SELECT neighbour, id FROM nb WHERE id <> neighbour),
+nodes AS (SELECT id FROM u UNION SELECT neighbour FROM nb),
+n AS (SELECT a AS id, count(*) AS neighbours FROM e GROUP BY a),
+t AS (SELECT x.a AS id, count(*) AS triangles FROM e x JOIN e y ON x.a = y.a AND x.b < y.b
+      JOIN e z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT id, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles,
+       CASE WHEN neighbours > 1 THEN coalesce(triangles, 0) / (neighbours * (neighbours - 1) / 2) END AS clustering
+FROM nodes LEFT JOIN n USING (id) LEFT JOIN t USING (id)
+"""
+
+
+def node_cores_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.node_cores(read_table(spark, tables_dir, "adjacency"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs.stock_store import upsert_monthly
 from tidemark.operators import stock as S
+from tidemark.operators import stock_history as H
 from tidemark.session import fresh_folder
 from tidemark.sources.files import write_parquet
 from tidemark.sources.tables import read_table, read_tables
@@ -119,9 +120,9 @@ def out_of_stock_positions_from_tables(spark: SparkSession, tables_dir: str) ->
 
 OUT_OF_STOCK_POSITIONS_SQL = """
 WITH m AS (SELECT position_id, max(event_time) AS t FROM stock_readings
-           WHERE position_id IS NOT NULL AND event_time IS NOT NULL GROUP BY position_id),
+           WHERE position_id IS NOT NULL GROUP BY position_id),
 cur AS (SELECT r.position_id, m.t, r.amount FROM stock_readings r
-        JOIN m ON m.position_id = r.position_id AND r.event_time = m.t)
+        JOIN m ON m.position_id = r.position_id AND r.event_time IS NOT DISTINCT FROM m.t)
 SELECT position_id, max(t) AS since FROM cur
 WHERE position_id IN (SELECT position_id FROM stock_positions)
 GROUP BY position_id
@@ -141,9 +142,9 @@ WITH reg AS (
                               warehouse ASC NULLS FIRST, product ASC NULLS FIRST) AS rn
     FROM stock_positions WHERE position_id IS NOT NULL) WHERE rn = 1),
 m AS (SELECT position_id, max(event_time) AS t FROM stock_readings
-      WHERE position_id IS NOT NULL AND event_time IS NOT NULL GROUP BY position_id),
+      WHERE position_id IS NOT NULL GROUP BY position_id),
 cur AS (SELECT r.position_id, max(r.amount) AS amount FROM stock_readings r
-        JOIN m ON m.position_id = r.position_id AND r.event_time = m.t
+        JOIN m ON m.position_id = r.position_id AND r.event_time IS NOT DISTINCT FROM m.t
         GROUP BY r.position_id)
 SELECT reg.warehouse, CAST(count(*) AS BIGINT) AS positions,
        CAST(sum(cur.amount) AS DECIMAL(28,2)) AS total_amount
@@ -307,3 +308,22 @@ FROM (SELECT position_id, event_time,
       FROM stock_readings WHERE position_id IS NOT NULL AND event_time IS NOT NULL)
 WHERE event_time - previous_event_time > 86400
 """
+
+
+def warehouse_daily_stock_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.warehouse_daily_stock(*_both(spark, tables_dir))
+
+
+WAREHOUSE_DAILY_STOCK_SQL = """
+WITH days AS (SELECT DISTINCT CAST(floor(event_time / 86400) AS BIGINT) AS d FROM stock_readings WHERE event_time IS NOT NULL),
+reg AS (SELECT d, position_id, upper(trim(warehouse)) AS warehouse,
+               row_number() OVER (PARTITION BY d, position_id ORDER BY event_time DESC NULLS LAST,
+                                  warehouse ASC NULLS FIRST, product ASC NULLS FIRST) AS rn
+        FROM days JOIN stock_positions ON event_time IS NULL OR event_time < (d + 1) * 86400),
+seen AS (SELECT d, position_id, amount, rank() OVER (PARTITION BY d, position_id ORDER BY event_time DESC) AS r
+         FROM days JOIN stock_readings ON event_time < (d + 1) * 86400 WHERE position_id IS NOT NULL),
+cur AS (SELECT d, position_id, max(amount) AS amount FROM seen WHERE r = 1 GROUP BY d, position_id)
+SELECT DATE '1970-01-01' + CAST(d AS INTEGER) AS day, warehouse, CAST(count(*) AS BIGINT) AS positions,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+FROM reg JOIN cur USING (d, position_id) WHERE rn = 1 AND amount IS NOT NULL GROUP BY d, warehouse
+"""

@@ -104,3 +104,13 @@ def stream_orphan_readings_from_tables(spark: SparkSession, tables_dir: str) ->
 
 
 STREAM_ORPHAN_READINGS_SQL = stock.ORPHAN_READINGS_SQL
+
+
+def stream_cascade_reach_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_folder(spark, "stream-cascade-reach")
+    retweets = stream_table(spark, tables_dir, "retweets", RETWEETS)
+    run(J.start_cascade_reach(retweets, read_table(spark, tables_dir, "messages"), out))
+    return J.read_cascade_reach(spark, out)
+
+
+STREAM_CASCADE_REACH_SQL = f"SELECT user_id, message_id, reached FROM ({cascades.CASCADE_REACH_SQL})"

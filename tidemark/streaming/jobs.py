@@ -326,3 +326,64 @@ def read_orphan_readings(spark: SparkSession, out: str) -> DataFrame:
 
 def read_registered_readings(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/registered", STOCK_READINGS).drop("batch_id")
+
+
+# Users reached by cascades ------------------------------------------------------------
+
+LINK_SCHEMA = T.StructType([T.StructField(name, T.LongType()) for name in ("message_id", "node", "next_node")])
+REACHED_SCHEMA = T.StructType([T.StructField(name, T.LongType()) for name in ("user_id", "message_id", "node")])
+
+
+def start_cascade_reach(retweets: DataFrame, messages: DataFrame, out: str, once: bool = True) -> list[StreamingQuery]:
+    """Running number of distinct users reached by each (author, message), in any arrival order.
+
+    Reached users are stored. A batch first follows its own retweets from users reached before,
+    then all stored retweets from the users found so, until none is new: a retweet that came
+    before its connection to the author is followed once that arrives. Only messages of the
+    batch are looked at, and nobody reached is looked for again.
+    """
+    spark = retweets.sparkSession
+    authors = cut_lineage(
+        messages.where("user_id IS NOT NULL AND message_id IS NOT NULL").select("user_id", "message_id", F.col("user_id").alias("node")).distinct(),
+        "stream-static-authors",
+    )
+    links = retweets.where("user_id != subscriber_id AND message_id IS NOT NULL").select(
+        "message_id", F.col("user_id").alias("node"), F.col("subscriber_id").alias("next_node")
+    )
+    store_links = batch_writer(f"{out}/links")
+
+    def newly_reached(batch_id: int) -> DataFrame:
+        new = read_batches(spark, f"{out}/links", LINK_SCHEMA, after=batch_id - 1, upto=batch_id)
+        touched = cut_lineage(new.select("message_id").distinct(), "touched")
+        touched = F.broadcast(touched) if touched.count() <= MAX_CHANGED_IDS else touched
+        before = read_batches(spark, f"{out}/reached", REACHED_SCHEMA, upto=batch_id - 1).drop("batch_id")
+        reached = authors.unionByName(before).join(touched, "message_id", "left_semi").select("user_id", "message_id", "node")
+        stored = read_batches(spark, f"{out}/links", LINK_SCHEMA, upto=batch_id).join(touched, "message_id", "left_semi")
+        frontier, follow, found = reached, new, None
+        while True:
+            next_users = frontier.join(follow, ["message_id", "node"]).select("user_id", "message_id", F.col("next_node").alias("node")).distinct()
+            frontier = cut_lineage(next_users.join(reached, ["user_id", "message_id", "node"], "left_anti"), "reached")
+            if found is not None and frontier.isEmpty():
+                return found
+            found = frontier if found is None else found.unionByName(frontier)
+            reached, follow = reached.unionByName(frontier), stored
+
+    def totals(batch_id: int) -> DataFrame:
+        new = read_batches(spark, f"{out}/reached", REACHED_SCHEMA, after=batch_id - 1, upto=batch_id)
+        new = cut_lineage(new.groupBy("user_id", "message_id").agg(F.count(F.lit(1)).alias("n")), "newly-reached")
+        before = read_latest(spark, f"{out}/totals", PAIR_COUNT_SCHEMA, ["user_id", "message_id"], upto=batch_id - 1)
+        same = before.join(new.select("user_id", "message_id"), ["user_id", "message_id"], "left_semi")
+        return new.unionByName(same).groupBy("user_id", "message_id").agg(F.sum("n").alias("n"))
+
+    follow_batch = publish_after(
+        lambda batch, batch_id: store_links(batch.distinct(), batch_id), newly_reached, batch_writer(f"{out}/reached")
+    )
+    writer = publish_after(
+        follow_batch, totals, batch_writer(f"{out}/totals", PAIR_COUNT_SCHEMA, ["user_id", "message_id"], COMPACT_EVERY)
+    )
+    return [start(links, _ckpt(out, "links"), "append", writer, once)]
+
+
+def read_cascade_reach(spark: SparkSession, out: str) -> DataFrame:
+    latest = read_latest(spark, f"{out}/totals", PAIR_COUNT_SCHEMA, ["user_id", "message_id"])
+    return latest.select("user_id", "message_id", F.col("n").alias("reached"))
