@@ -36,3 +36,12 @@ def test_odd_rows(spark):
         "b\nc", next(r.next_text for r in rows if r.text == "b\nc" and r.next_text != "b\nc")])] + [(2, "", "b\nc")]
     assert compare_versions(half_replaced(with_next_text(docs.limit(0)))).count() == 0
     assert compare_versions(half_replaced(with_next_text(docs.where("doc_id = 2")))).first().next_text == ""
+
+
+def test_very_long_texts(spark):
+    # Half of 100,000 paragraphs differ.
+    row = spark.range(1).selectExpr(
+        "array_join(transform(sequence(1, 100000), i -> concat('line ', i)), '\n') AS text",
+        "array_join(transform(sequence(50001, 150000), i -> concat('line ', i)), '\n') AS edited_text", "'' AS next_text")
+    found = compare_versions(row).first()
+    assert (found.near_edited, found.near_next) == (50_000 / 150_000, 0.0)

@@ -4,6 +4,9 @@ A fingerprint is an invertible Bloom lookup table: every paragraph's digest is X
 of each of three blocks. Two tables of one size subtract cell by cell, which leaves the paragraphs
 that only one version has; cells that hold a single digest give it away, taking it out uncovers
 others, and so on. If that gets stuck, both tables are built again at twice the size.
+
+To compare texts of any length, digests are first dealt into parts of a few by some of their bits,
+and each part has a table of its own, so the work grows little faster than the texts.
 """
 
 from __future__ import annotations
@@ -16,9 +19,11 @@ from tidemark.session import cut_lineage
 
 #: A line is a paragraph; longer ones continue in pieces of this many characters.
 PARAGRAPH = 240
-#: Cells in a block of a fingerprint, and of the tables tried when it is too small.
+#: Cells in a block of a fingerprint.
 BLOCK = 16
-BLOCKS_TRIED = [BLOCK << k for k in range(13)]
+#: Digests in a part when two versions are compared, and the blocks of the tables tried for it.
+PART = 8
+BLOCKS_TRIED = [8, 16, 32, 64]
 ROUNDS = 40
 
 
@@ -45,35 +50,45 @@ def fingerprint(text: Column, units: str) -> Column:
                        F.transform(F.expr(table(units, str(BLOCK))), lambda cell: F.lpad(F.lower(F.hex(cell)), 16, "0")))
 
 
-def differing(a: str, b: str) -> Column:
-    """How many digests only one of two arrays has, recovered by peeling the subtracted tables."""
+def _peeled(units: str) -> str:
+    """SQL for how many digests are left over when equal ones cancel out, or null if peeling gets stuck."""
     pure = "array_distinct(filter(s.cells, c -> c != 0 AND (c & 65535) = (xxhash64(shiftrightunsigned(c, 16)) & 65535)))"
-    peeled = (
-        f"aggregate(sequence(1, {ROUNDS}), struct({table(f'concat({a}, {b})', 'block')} AS cells,"
+    return (
+        f"aggregate(sequence(1, {ROUNDS}), struct({table(units, 'block')} AS cells,"
         f" cast(array() AS array<bigint>) AS found, cast(array() AS array<bigint>) AS pure),"
         # Odd rounds look for single digests, even ones take them out of the cells.
-        f" (s, round) -> CASE WHEN round % 2 = 1 THEN struct(s.cells AS cells, s.found AS found, {pure} AS pure)"
-        f" WHEN size(s.pure) = 0 THEN s ELSE struct("
+        f" (s, round) -> CASE WHEN round > 1 AND size(s.pure) = 0 THEN s"
+        f" WHEN round % 2 = 1 THEN struct(s.cells AS cells, s.found AS found, {pure} AS pure) ELSE struct("
         f" transform(s.cells, (c, cell) -> aggregate(s.pure, c, (x, u) -> CASE WHEN {_slot('u', 'cell', 'block')} THEN x ^ u ELSE x END)) AS cells,"
         f" concat(array_except(s.found, s.pure), array_except(s.pure, s.found)) AS found, s.pure AS pure) END,"
         f" s -> CASE WHEN forall(s.cells, c -> c = 0) THEN size(s.found) END)"
     )
-    sizes = ", ".join(map(str, BLOCKS_TRIED))
-    return F.expr(f"aggregate(array({sizes}), cast(NULL AS int), (done, block) -> CASE WHEN done IS NOT NULL THEN done ELSE {peeled} END)")
 
 
-def likeness(a: str, b: str) -> Column:
-    """Shared paragraphs over all paragraphs of two digest arrays, from what differs."""
-    both = F.size(a) + F.size(b)
-    return F.when(both == 0, 1.0).otherwise((both - F.col("_differ")) / (both + F.col("_differ"))).cast("double")
+def _dealt(units: str, fan: str, shift: int) -> str:
+    return f"transform(sequence(0, {fan} - 1), i -> filter({units}, u -> (shiftrightunsigned(u, {shift}) & 1023) % {fan} = i))"
 
 
-def with_likeness(rows: DataFrame, a: str, b: str, name: str) -> DataFrame:
-    """Add the likeness of two columns of digests, 0 to 1; two texts without paragraphs are alike.
+def differing(a: str, b: str) -> str:
+    """SQL for how many digests only one of two arrays has, recovered by peeling the subtracted tables.
 
-    Where even the largest table gets stuck, the texts count as wholly different.
+    Digests are dealt twice, by bits that choose no cell. Should the largest table of a part get
+    stuck, which takes digests that share all cells, its few digests are compared directly.
     """
-    return rows.withColumn("_differ", F.coalesce(differing(a, b), F.size(a) + F.size(b))).withColumn(name, likeness(a, b)).drop("_differ")
+    sizes = ", ".join(map(str, BLOCKS_TRIED))
+    tried = f"aggregate(array({sizes}), cast(NULL AS int), (done, block) -> CASE WHEN done IS NOT NULL THEN done ELSE {_peeled('part')} END)"
+    parts = f"flatten(transform({_dealt('t.units', 't.fan', 22)}, half -> {_dealt('half', 't.fan', 38)}))"
+    return (
+        f"transform(array(struct(concat({a}, {b}) AS units, cast(least(1024, greatest(1, ceil(sqrt((size({a}) + size({b})) / {PART})))) AS int) AS fan)),"
+        f" t -> aggregate({parts}, 0, (n, part) -> n + CASE WHEN size(part) < 2 THEN size(part)"
+        f" ELSE coalesce({tried}, 2 * size(array_distinct(part)) - size(part)) END))[0]"
+    )
+
+
+def likeness(a: str, b: str) -> Column:
+    """Shared paragraphs over all paragraphs of two digest arrays, 0 to 1; two texts without any are alike."""
+    both = f"(size({a}) + size({b}))"
+    return F.expr(f"CASE WHEN {both} = 0 THEN 1D ELSE transform(array({differing(a, b)}), d -> cast({both} - d AS double) / ({both} + d))[0] END")
 
 
 def with_next_text(docs: DataFrame, ranges: int | None = None) -> DataFrame:
@@ -119,7 +134,7 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     """Fingerprint (doc_id, text, edited_text, next_text) and compare the text with both others."""
     split = versions.withColumns({"_a": digests(F.col("text")), "_b": digests(F.col("edited_text")), "_c": digests(F.col("next_text"))})
     marked = split.withColumns({"fingerprint": fingerprint(F.col("text"), "_a"), "edited_fingerprint": fingerprint(F.col("edited_text"), "_b")})
-    return with_likeness(with_likeness(marked, "_a", "_b", "near_edited"), "_a", "_c", "near_next").drop("_a", "_b", "_c")
+    return marked.withColumns({"near_edited": likeness("_a", "_b"), "near_next": likeness("_a", "_c")}).drop("_a", "_b", "_c")
 
 
 def half_replaced(versions: DataFrame) -> DataFrame:
