@@ -2,7 +2,9 @@
 
 Sets that are equal count once. Unequal sets within the bound differ in few n-grams, so if the
 n-grams are dealt into more parts than that, by hash, some part is equal in both: sets that share a
-part are candidates. Candidates meet in bounded groups, where a prefix tree of the ordered sets
+part are candidates. Large sets would need many parts; they are candidates if they share four least
+hashes in a row of 40 such rows, which two sets that overlap by four fifths miss once in 10^9 times.
+Candidates meet in bounded groups, where a prefix tree of the ordered sets
 finds the links: sets with a common beginning are compared once, and a branch is left as soon as
 what remains of the sets cannot reach the bound, or all below it is linked already.
 """
@@ -25,6 +27,9 @@ from tidemark.session import cut_lineage
 
 #: Most sets that a task compares at once.
 GROUP = 1000
+#: Rows of least hashes of a large set and hashes in each; smaller sets have at most as many parts.
+ROWS, IN_ROW = 40, 4
+_FACTORS = mix(np.arange(1, ROWS * IN_ROW + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 @lru_cache(maxsize=None)
@@ -48,16 +53,29 @@ def size_band(n: int, percent: int) -> tuple[int, int, int, int]:
     return band, high, most + 1 + spare if most else 0, spare
 
 
+def row_keys(grams: np.ndarray) -> np.ndarray:
+    """A hash for each row of the set's least hashes under different hash functions."""
+    hashed, step = mix(grams), max(1, (1 << 18) // len(grams))
+    least = np.concatenate([(hashed * _FACTORS[i:i + step, None]).min(axis=1) for i in range(0, len(_FACTORS), step)])
+    keys = np.arange(ROWS, dtype=np.uint64)
+    for column in least.reshape(ROWS, IN_ROW).T:
+        keys = mix(keys + column)
+    return keys
+
+
 def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of a set's parts, for its band of sizes and for the next if partners may lie there.
+    """Hashes of a set's parts or rows, for its band of sizes and for the next if partners may lie there.
 
     A set with more empty parts than can be spared has one more key, which all such sets share.
     """
-    keys = []
+    keys, rows = [], None
     _, high, _, _ = size_band(len(grams), percent)
     for size in [len(grams)] + [high] * (100 * len(grams) >= percent * high):
         band, _, parts, spare = size_band(size, percent)
-        if parts:
+        if parts > ROWS:
+            rows = row_keys(grams) if rows is None else rows
+            keys.append(mix(rows + np.uint64(band)))
+        elif parts:
             part = (mix(grams) % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             starts = np.flatnonzero(np.diff(part[order], prepend=-1))
