@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import WORD
 from tidemark.llm.line_dedup import dedup_lines
 from tidemark.llm.mixing import mix_documents, repeat_documents
 from tidemark.llm.ngram_join import keep_one_of_each
@@ -25,8 +26,12 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without lines that an earlier document or line has; ``n_chars`` follows the text."""
-    return dedup_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Documents without lines that an earlier document or line has; ``n_chars`` follows the text.
+
+    Documents of which no word is left are copies as a whole and go.
+    """
+    left = dedup_lines(docs).where(F.col("text").rlike(WORD))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
