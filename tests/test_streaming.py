@@ -162,3 +162,19 @@ def test_cascade_reach_any_order(spark, workdir):
     full = spark.read.parquet(f"{tables}/retweets.parquet")
     wanted = bag(C.cascade_reach(messages, full).drop("max_depth"))
     assert wanted and bag(J.read_cascade_reach(spark, out)) == wanted
+
+
+def test_silent_positions_with_late_readings(spark, workdir):
+    tables, out, day = f"{workdir}/tables", f"{workdir}/out", 86_400
+    # Made-up readings: the last file breaks up one silence, ends another and starts a third.
+    files = [
+        [(1, None, 0), (1, D("1.00"), 20 * day), (2, D("1.00"), 13 * day), (3, D("1.00"), None), (None, D("1.00"), 99 * day)],
+        [(4, D("1.00"), 21 * day), (4, D("1.00"), 14 * day), (2, D("1.00"), 13 * day)],
+        [(1, D("1.00"), 7 * day), (1, D("1.00"), 14 * day), (2, D("1.00"), 27 * day)],
+    ]
+    seen = []
+    for rows in files:
+        add_file(spark, tables, "stock_readings", rows, STOCK_READINGS)
+        run(J.start_silent_positions(one_file_at_a_time(spark, tables, "stock_readings", STOCK_READINGS), out))
+        seen.append(bag(J.read_silent_positions(spark, out)))
+    assert seen == [[(1, 0, 20 * day)], [(1, 0, 20 * day), (2, 13 * day, None)], [(2, 13 * day, 27 * day)]]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import spend as P
+from tidemark.operators.baskets import items_bought_together
 from tidemark.session import fresh_folder
 from tidemark.sources.files import write_parquet
 from tidemark.sources.tables import read_table
@@ -96,3 +97,7 @@ ORDER BY total_spent DESC, customer_id LIMIT 10
 
 def customer_spend_segments_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.customer_spend_segments(read_table(spark, tables_dir, "customer_orders"))
+
+
+def items_bought_together_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return items_bought_together(read_table(spark, tables_dir, "customer_orders"))

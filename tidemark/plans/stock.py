@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.jobs.stock_store import upsert_monthly
 from tidemark.operators import stock as S
 from tidemark.operators import stock_history as H
+from tidemark.operators.reports import first_rows
 from tidemark.session import fresh_folder
 from tidemark.sources.files import write_parquet
 from tidemark.sources.tables import read_table, read_tables
@@ -327,3 +328,18 @@ SELECT DATE '1970-01-01' + CAST(d AS INTEGER) AS day, warehouse, CAST(count(*) A
        CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
 FROM reg JOIN cur USING (d, position_id) WHERE rn = 1 AND amount IS NOT NULL GROUP BY d, warehouse
 """
+
+
+def stock_level_shifts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.stock_level_shifts(_readings(spark, tables_dir))
+
+
+def preview_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 20 current amounts."""
+    return first_rows(S.current_amounts(*_both(spark, tables_dir)), ["position_id"], 20)
+
+
+PREVIEW_SQL = f"""
+SELECT * FROM ({CURRENT_AMOUNTS_SQL})
+ORDER BY position_id NULLS FIRST, warehouse NULLS FIRST, product NULLS FIRST, amount NULLS FIRST LIMIT 20
+"""

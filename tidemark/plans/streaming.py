@@ -114,3 +114,18 @@ def stream_cascade_reach_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 
 STREAM_CASCADE_REACH_SQL = f"SELECT user_id, message_id, reached FROM ({cascades.CASCADE_REACH_SQL})"
+
+
+def stream_silent_positions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_folder(spark, "stream-silent-positions")
+    run(J.start_silent_positions(_readings(spark, tables_dir), out))
+    return J.read_silent_positions(spark, out)
+
+
+STREAM_SILENT_POSITIONS_SQL = """
+WITH r AS (SELECT DISTINCT position_id, event_time AS t FROM stock_readings
+           WHERE position_id IS NOT NULL AND event_time IS NOT NULL),
+n AS (SELECT position_id, t, lead(t) OVER (PARTITION BY position_id ORDER BY t) AS next FROM r)
+SELECT position_id, t AS silent_since, next AS resumed_at FROM n
+WHERE coalesce(next, (SELECT max(event_time) FROM stock_readings WHERE position_id IS NOT NULL)) > t + 604800
+"""

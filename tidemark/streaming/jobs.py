@@ -12,7 +12,7 @@ folder per query under ``out/_checkpoints``. Restarting a job with the same
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -387,3 +387,59 @@ def start_cascade_reach(retweets: DataFrame, messages: DataFrame, out: str, once
 def read_cascade_reach(spark: SparkSession, out: str) -> DataFrame:
     latest = read_latest(spark, f"{out}/totals", PAIR_COUNT_SCHEMA, ["user_id", "message_id"])
     return latest.select("user_id", "message_id", F.col("n").alias("reached"))
+
+
+# Silent positions ------------------------------------------------------------------------
+
+SILENCE_SECONDS = 604_800
+WEEK_SCHEMA = T.StructType([T.StructField(name, T.LongType()) for name in ("position_id", "week", "first", "last")])
+ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("position_id", T.LongType()),
+        T.StructField("alerts", T.ArrayType(T.StructType([T.StructField(name, T.LongType()) for name in ("silent_since", "resumed_at")]))),
+    ]
+)
+
+
+def start_silent_positions(readings: DataFrame, out: str, once: bool = True, silence: int = SILENCE_SECONDS) -> list[StreamingQuery]:
+    """Alerts for positions without a reading for more than ``silence`` seconds of event time.
+
+    The stream keeps the first and last reading of each position in every stretch of that length:
+    a longer gap always lies between the last of one stretch and the first of another. After each
+    batch the alerts of the positions that it touched are worked out anew, which withdraws those
+    that a late reading disproves, and so are those of positions whose time ran out as the newest
+    reading moved on.
+    """
+    spark = readings.sparkSession
+    weeks = (
+        readings.where("position_id IS NOT NULL AND event_time IS NOT NULL")
+        .groupBy("position_id", F.floor(F.col("event_time") / silence).alias("week"))
+        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+    )
+
+    def seen(upto: int) -> DataFrame:
+        return read_latest(spark, f"{out}/weeks", WEEK_SCHEMA, ["position_id", "week"], upto=upto)
+
+    def alerts(batch_id: int) -> DataFrame:
+        current = cut_lineage(seen(batch_id), "weeks")
+        now, earlier = (frame.agg(F.max("last")).first()[0] for frame in (current, seen(batch_id - 1)))
+        touched = read_batches(spark, f"{out}/weeks", WEEK_SCHEMA, after=batch_id - 1, upto=batch_id).select("position_id")
+        ran_out = current.groupBy("position_id").agg(F.max("last").alias("last")).where(
+            (F.col("last") + silence < F.lit(now)) & (F.col("last") + silence >= F.lit(earlier))).select("position_id")
+        following = F.lead("first").over(Window.partitionBy("position_id").orderBy("week"))
+        gaps = current.join(touched.unionByName(ran_out).distinct(), "position_id").withColumn("next", following)
+        silent = F.coalesce("next", F.lit(now)) > F.col("last") + silence
+        found = F.when(silent, F.struct(F.col("last").alias("silent_since"), F.col("next").alias("resumed_at")))
+        return gaps.groupBy("position_id").agg(F.collect_list(found).alias("alerts"))
+
+    writer = publish_after(
+        batch_writer(f"{out}/weeks", WEEK_SCHEMA, ["position_id", "week"], COMPACT_EVERY),
+        alerts,
+        batch_writer(f"{out}/alerts", ALERT_SCHEMA, ["position_id"], COMPACT_EVERY),
+    )
+    return [start(weeks, _ckpt(out, "weeks"), "update", writer, once)]
+
+
+def read_silent_positions(spark: SparkSession, out: str) -> DataFrame:
+    """One row for each silence; ``resumed_at`` is null while it lasts."""
+    return read_latest(spark, f"{out}/alerts", ALERT_SCHEMA, ["position_id"]).select("position_id", F.inline("alerts"))
