@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import graph as G
+from tidemark.operators.communities import graph_communities
 from tidemark.sources.tables import read_table, read_tables
 
 
@@ -172,3 +173,7 @@ FROM nodes LEFT JOIN n USING (id) LEFT JOIN t USING (id)
 
 def node_cores_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.node_cores(read_table(spark, tables_dir, "adjacency"))
+
+
+def graph_communities_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph_communities(read_table(spark, tables_dir, "adjacency"))
