@@ -12,6 +12,8 @@ def test_stages_in_turn(spark, odd_dir):
         rows.append(docs.count())
         if name != "packing":
             assert docs.columns == columns
+        if name == "line dedup":  # copies that lost all their lines are gone
+            assert docs.where("trim(text) = ''").isEmpty()
     assert rows[0] > rows[1] >= rows[2] >= rows[3] > 0 and rows[5] >= rows[4] > 0
     ends = docs.groupBy("sequence_id").agg({"length": "sum"}).collect()
     assert max(r[1] for r in ends) <= 1024
