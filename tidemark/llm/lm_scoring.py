@@ -25,7 +25,7 @@ from tidemark.session import cut_lineage
 END = np.uint64(0xE0D)
 OWN, SHARED, RARE = 127, 127, 255
 #: Texts with this many tokens share a vocabulary and look up their counts together.
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 #: Contexts are dealt into a part for each so many training tokens, and this many at least.
 PART, PARTS = 1_000_000, 128
 #: A gate for each pair of levels of the counts in the contexts of two and of three classes.
@@ -34,6 +34,8 @@ CONTEXTS, LEVELS, GATES = 5, (3, 30), 9
 FIRST, RATE = np.asarray([0.05, 0.2, 0.35, 0.1, 0.3]), 0.002
 #: Tokens between two steps of learning, and texts scored side by side.
 STEP, ABREAST = 32_768, 4096
+#: The counts that a byte can stand for: exact up to 32, then each an eighth above the one before.
+KEPT = np.append(np.arange(32), np.round(32 * 1.125 ** np.arange(224)))
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +48,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, codes = np.unique(words, return_inverse=True)
         counts = np.bincount(codes[trains], minlength=len(vocabulary))
         ends = np.cumsum([len(t[2]) for t in texts])
-        packed = [part.astype("<u4").tobytes() for part in np.split(codes, ends[:-1])]
+        packed = [pack(part.astype(np.uint32)) for part in np.split(codes, ends[:-1])]
         n = len(texts)
         return pa.RecordBatch.from_arrays([
             pa.array([chunk] * (n + 1), pa.int64()), pa.array([t[0] for t in texts] + [None], pa.int64()),
@@ -98,13 +100,18 @@ def part_of(pair: np.ndarray, parts: int) -> np.ndarray:
 
 
 def path_counts(pair: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For sorted pairs, how often their context came before a class with the same first 0 to 8 bits."""
-    paths = np.empty((len(pair), 9), np.float32)
+    """For sorted pairs, what their context came before in training, bit by bit of the class.
+
+    Columns 0 to 7 count classes that have the same bit after the same first bits, columns 8 to 15
+    those that have the other bit there. Each count is the place in KEPT of the nearest one.
+    """
+    paths = np.empty((len(pair), 9))
     for bits in range(9):
         node = pair >> np.uint64(8 - bits)
         starts = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
         paths[:, bits] = np.repeat(np.add.reduceat(counts, starts), np.diff(np.append(starts, len(pair))))
-    return paths
+    both = np.concatenate([paths[:, 1:], paths[:, :-1] - paths[:, 1:]], axis=1)
+    return np.searchsorted((KEPT[1:] + KEPT[:-1]) / 2, both).astype(np.uint8)
 
 
 def _count_pairs(parts: int):
@@ -138,10 +145,16 @@ def _total(table: pa.Table) -> pa.Table:
     return pa.table({"part": table.column("part"), "chunk": table.column("chunk"), "paths": pa.array([pack(paths[x].T) for x in answers], pa.binary())})
 
 
-def predictions(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By pair and bit: the log odds of the bit that the class has, and the level of the count behind them."""
-    same, other = paths[:, 1:], paths[:, :-1] - paths[:, 1:]
-    return np.log((same + np.float32(0.4)) / (other + np.float32(0.4))), np.digitize(paths[:, :-1], LEVELS).astype(np.uint8)
+def predictions(paths: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """By pair and bit: the log odds of the bit that the class has, and the level of the count behind them.
+
+    ``own`` is what the text itself has added to the counts of its bits.
+    """
+    same, other = paths[:, :8], paths[:, 8:]
+    less = np.maximum(KEPT - own, 0)
+    odds = np.log(less + 0.4).astype(np.float16)[same] - np.log(KEPT + 0.4).astype(np.float16)[other]
+    seen = np.minimum(less, 100).astype(np.uint8)[same] + np.minimum(KEPT, 100).astype(np.uint8)[other]
+    return odds, sum((seen >= level).astype(np.uint8) for level in LEVELS)
 
 
 def learn(paths: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,13 +163,13 @@ def learn(paths: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ``at`` has the rows of ``paths`` for each token and context. A token's own count is taken off,
     as a text that is not in the counts has none. One Newton step follows each STEP tokens.
     """
-    odds, levels = predictions(np.maximum(paths - 1, 0))
+    odds, levels = predictions(paths, own=1)
     weights = np.tile(FIRST, (8, GATES, 1))
     bend = np.tile(np.eye(CONTEXTS) * 20, (8, GATES, 1, 1))
     seen = np.zeros((8, GATES))
     for first in range(0, len(at), STEP):
         mine = at[first:first + STEP]
-        found, gates = odds[mine], levels[mine[:, 2]] * 3 + levels[mine[:, 4]]
+        found, gates = odds[mine].astype(np.float32), levels[mine[:, 2]] * 3 + levels[mine[:, 4]]
         for k in range(8):
             order = np.argsort(gates[:, k], kind="stable")
             x = found[order, :, k]
@@ -184,7 +197,7 @@ def log2_chances(paths: np.ndarray, at: np.ndarray, lengths: np.ndarray, start:
             while lengths[texts[left - 1]] <= i:
                 left -= 1
             mine = at[firsts[texts[:left]] + i]
-            x = odds[mine].transpose(0, 2, 1)
+            x = odds[mine].transpose(0, 2, 1).astype(np.float32)
             gate = rows[:left] + levels[mine[:, 2]] * 3 + levels[mine[:, 4]]
             own = weights[gate]
             mixed = np.clip((own * x).sum(axis=2), -20, 20)
@@ -230,7 +243,7 @@ def score_texts(docs: DataFrame, trains: str) -> DataFrame:
         base = np.log10(total + 0.5) - np.log10(n + 0.5 * (v + 1))
         share = np.where(total > 1, np.log10(np.maximum(total, 1) / mass[kinds]),
                          np.where(total == 1, np.log10(max(1 - unseen, 1e-9) / max(n1, 1)), np.log10(unseen)))
-        codes = [np.frombuffer(c, "<u4") for c in texts["codes"]]
+        codes = [unpack(c, np.uint32) for c in texts["codes"]]
         return pd.DataFrame({
             "chunk": texts["chunk"][:1], "doc_id": [list(texts["doc_id"])], "trains": [list(texts["trains"])], "n_bytes": [list(texts["n_bytes"])],
             "n_tokens": [[len(c) for c in codes]], "n_known": [[int((total[c] > 0).sum()) for c in codes]],
@@ -259,7 +272,7 @@ def score_texts(docs: DataFrame, trains: str) -> DataFrame:
         row = chunk.select(["trains", "n_tokens", "classes"]).to_pylist()[0]
         lengths, at = places(row)
         packed = [x.as_py() for x in answers.sort_by("part").column("paths")]
-        paths = np.concatenate([unpack(x, np.float32).reshape(9, -1).T for x in packed])
+        paths = np.concatenate([unpack(x, np.uint8).reshape(16, -1).T for x in packed])
         weights, seen = learn(paths, at[np.repeat(row["trains"], lengths)])
         return (chunk.append_column("paths", pa.array([packed], pa.list_(pa.binary())))
                 .append_column("weights", pa.array([weights.ravel()], pa.list_(pa.float64())))
@@ -277,7 +290,7 @@ def score_texts(docs: DataFrame, trains: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 lengths, at = places(row)
-                paths = np.concatenate([unpack(x, np.float32).reshape(9, -1).T for x in row["paths"]])
+                paths = np.concatenate([unpack(x, np.uint8).reshape(16, -1).T for x in row["paths"]])
                 score = log2_chances(paths, at, lengths, start) * np.log10(2) + np.asarray(row["share"])
                 names = ["doc_id", "trains", "n_bytes", "n_tokens", "n_known", "base_score"]
                 yield pa.RecordBatch.from_arrays([pa.array(row[x], batch.schema.field(x).type.value_type) for x in names] + [pa.array(score)], names=[*names, "score"])
