@@ -5,7 +5,8 @@ their hash, and words seen at most once in training share the last. A text's pro
 of its classes, bit by bit, times each word's share of its class. Every bit is predicted from
 several contexts of up to three classes; each context has counts of its own, over all training
 texts. The predictions are mixed in the logistic domain with weights that a gate selects. The
-weights are learned from the training texts, and each text refines them after every token.
+weights are learned from the training texts of each chunk of texts that is scored together, and each
+text refines them after every token.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tidemark.session import cut_lineage
 END = np.uint64(0xE0D)
 OWN, SHARED, RARE = 127, 127, 255
 #: Texts with this many tokens share a vocabulary and look up their counts together.
-CHUNK = 1_000_000
+CHUNK = 2_000_000
 #: Contexts are dealt into a part for each so many training tokens, and this many at least.
 PART, PARTS = 1_000_000, 128
 #: A gate for each pair of levels of the counts in the contexts of two and of three classes.
@@ -33,7 +34,7 @@ CONTEXTS, LEVELS, GATES = 5, (3, 30), 9
 #: Weights before any training, and how fast a text refines them.
 FIRST, RATE = np.asarray([0.05, 0.2, 0.35, 0.1, 0.3]), 0.002
 #: Tokens between two steps of learning, and texts scored side by side.
-STEP, ABREAST = 32_768, 4096
+STEP, ABREAST = 8192, 4096
 #: The counts that a byte can stand for: exact up to 32, then each an eighth above the one before.
 KEPT = np.append(np.arange(32), np.round(32 * 1.125 ** np.arange(224)))
 
@@ -157,8 +158,8 @@ def predictions(paths: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray
     return odds, sum((seen >= level).astype(np.uint8) for level in LEVELS)
 
 
-def learn(paths: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weights by bit and gate that suit training tokens, and how many tokens each is from.
+def learn(paths: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Weights by bit and gate that suit training tokens.
 
     ``at`` has the rows of ``paths`` for each token and context. A token's own count is taken off,
     as a text that is not in the counts has none. One Newton step follows each STEP tokens.
@@ -166,7 +167,6 @@ def learn(paths: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     odds, levels = predictions(paths, own=1)
     weights = np.tile(FIRST, (8, GATES, 1))
     bend = np.tile(np.eye(CONTEXTS) * 20, (8, GATES, 1, 1))
-    seen = np.zeros((8, GATES))
     for first in range(0, len(at), STEP):
         mine = at[first:first + STEP]
         found, gates = odds[mine].astype(np.float32), levels[mine[:, 2]] * 3 + levels[mine[:, 4]]
@@ -179,8 +179,7 @@ def learn(paths: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                     wrong = 1 / (1 + np.exp(np.clip(x[a:b] @ weights[k, gate].astype(np.float32), -20, 20)))
                     bend[k, gate] += (x[a:b] * (wrong * (1 - wrong))[:, None]).T @ x[a:b]
                     weights[k, gate] += np.linalg.solve(bend[k, gate], wrong @ x[a:b])
-                    seen[k, gate] += b - a
-    return weights, seen
+    return weights
 
 
 def log2_chances(paths: np.ndarray, at: np.ndarray, lengths: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -260,42 +259,21 @@ def score_texts(docs: DataFrame, trains: str) -> DataFrame:
     counted = classed.select("chunk", "trains", "n_tokens", "classes").mapInArrow(_count_pairs(parts), "part int, chunk long, pairs binary, counts binary")
     answers = counted.groupBy("part").applyInArrow(_total, "part int, chunk long, paths binary")
 
-    def places(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For a chunk's tokens, the places of their pairs among all pairs of the chunk, by part."""
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        row = chunk.to_pylist()[0]
         lengths = np.asarray(row["n_tokens"])
         pair, at = np.unique(pairs(np.frombuffer(row["classes"], np.uint8), lengths), return_inverse=True)
-        place = np.empty(len(pair), np.int32)
+        place = np.empty(len(pair), np.int32)  # of each pair among the answers, which are in order of part
         place[np.argsort(part_of(pair, parts), kind="stable")] = np.arange(len(pair), dtype=np.int32)
-        return lengths, place[at.reshape(CONTEXTS, -1)].T.copy()
-
-    def gather(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        row = chunk.select(["trains", "n_tokens", "classes"]).to_pylist()[0]
-        lengths, at = places(row)
-        packed = [x.as_py() for x in answers.sort_by("part").column("paths")]
-        paths = np.concatenate([unpack(x, np.uint8).reshape(16, -1).T for x in packed])
-        weights, seen = learn(paths, at[np.repeat(row["trains"], lengths)])
-        return (chunk.append_column("paths", pa.array([packed], pa.list_(pa.binary())))
-                .append_column("weights", pa.array([weights.ravel()], pa.list_(pa.float64())))
-                .append_column("seen", pa.array([seen.repeat(CONTEXTS)], pa.list_(pa.float64()))))
-
-    ready = cut_lineage(classed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        gather, f"chunk long, {by_text}, classes binary, paths array<binary>, weights array<double>, seen array<double>"), "context-counts")
-    start = np.tile(FIRST, 8 * GATES)
-    learned = ready.select(F.posexplode(F.arrays_zip("weights", "seen")).alias("place", "w")).groupBy("place").agg(
-        F.sum(F.col("w.weights") * F.col("w.seen")).alias("total"), F.sum("w.seen").alias("seen"))
-    for row in learned.where("seen > 0").collect():  # a row for each weight
-        start[row.place] = row.total / row.seen
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                lengths, at = places(row)
-                paths = np.concatenate([unpack(x, np.uint8).reshape(16, -1).T for x in row["paths"]])
-                score = log2_chances(paths, at, lengths, start) * np.log10(2) + np.asarray(row["share"])
-                names = ["doc_id", "trains", "n_bytes", "n_tokens", "n_known", "base_score"]
-                yield pa.RecordBatch.from_arrays([pa.array(row[x], batch.schema.field(x).type.value_type) for x in names] + [pa.array(score)], names=[*names, "score"])
-
-    result = ready.drop("chunk", "weights", "seen").mapInArrow(scored, "doc_id string, trains boolean, n_bytes long, n_tokens long, n_known long, base_score double, score double")
+        at = place[at.reshape(CONTEXTS, -1)].T.copy()
+        paths = np.concatenate([unpack(x.as_py(), np.uint8).reshape(16, -1).T for x in answers.sort_by("part").column("paths")])
+        weights = learn(paths, at[np.repeat(row["trains"], lengths)])
+        total = log2_chances(paths, at, lengths, weights) * np.log10(2) + np.asarray(row["share"])
+        names = ["doc_id", "trains", "n_bytes", "n_tokens", "n_known", "base_score"]
+        return pa.table([pa.array(row[x], chunk.schema.field(x).type.value_type) for x in names] + [pa.array(total)], names=[*names, "score"])
+
+    result = classed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        score, "doc_id string, trains boolean, n_bytes long, n_tokens long, n_known long, base_score double, score double")
     return result.withColumns({
         "doc_id": F.col("doc_id").cast("long"), "train_tokens": F.lit(n).cast("long"),
         "bits_per_byte": -F.col("score") / F.lit(float(np.log10(2))) / F.greatest("n_bytes", F.lit(1))})
