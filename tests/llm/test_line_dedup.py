@@ -1,6 +1,6 @@
 import random
 
-from tidemark.llm.line_dedup import dedup_lines
+from tidemark.llm.line_dedup import dedup_lines, one_word_apart
 
 DOCS = "doc_id long, text string, lang string, line_no int"
 
@@ -58,3 +58,19 @@ def test_odd_rows(spark):
     want = [(1, None), (2, ""), (None, ""), (3, "a b c d e f\n\n"), (3, "a b c d e f\n\n"), (4, long_line), (5, ""), (6, "x\ny")]
     assert got == sorted(want, key=str)
     assert dedup_lines(docs.limit(0)).count() == 0
+
+
+def test_words_are_compared_as_by_hand(spark):
+    rng = random.Random(6)
+    pairs = [([rng.choice("ab") for _ in range(rng.randint(1, 6))], [rng.choice("ab") for _ in range(rng.randint(1, 6))]) for _ in range(400)]
+    rows = spark.createDataFrame(pairs, "a array<string>, b array<string>").withColumn("near", one_word_apart("a", "b")).collect()
+    assert all(r.near == distance_at_most_one(r.a, r.b) for r in rows) and {r.near for r in rows} == {True, False}
+
+
+def test_many_lines_and_columns_of_any_name(spark):
+    text = "\n".join(f"line {i} of a long text" for i in range(0, 40_000_000, 2011))
+    names = ["_gone", "_key", "gone", "row", "row_key", "lines"]
+    docs = spark.createDataFrame([(1, text, *names), (2, text + "\nend", *names)], ["doc_id", "text", *names])
+    first, second = dedup_lines(docs, min_words=50).orderBy("doc_id").collect()
+    assert first.text == text and second.text == "end" and second.n_removed_lines == text.count("\n") + 1
+    assert [second[name] for name in names] == names

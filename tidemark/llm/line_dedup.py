@@ -3,12 +3,13 @@
 Two lines are near when one inserted, deleted or replaced word turns one into the other. Every
 line that can have such a partner emits the hashes of all its variants with one word left out;
 near lines meet on an equal hash. Only the earliest line of each hash is remembered, so a hash
-shared by very many lines costs one aggregated row and no pairs.
+shared by very many lines costs one aggregated row and no pairs. A later line goes only if its words
+are compared with those of such an earliest line and differ in one word at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import LINE_SLOTS, SPACES, document_order, sized_broadcast, text_or_empty, words_of
@@ -25,13 +26,22 @@ def _lines(docs: DataFrame) -> DataFrame:
         docs.select(
             document_order().alias("doc"),
             F.xxhash64("doc_id", text_or_empty()).alias("row_key"),
-            F.posexplode(F.split(text_or_empty(), "\n")).alias("line_no", "line"))
+            F.split(text_or_empty(), "\n").alias("lines"))
+        .select("doc", "row_key", F.posexplode("lines").alias("line_no", "line"))
         .where(F.translate("line", SPACES, "") != "")
         .withColumn("full", F.xxhash64("line"))
         .withColumn("place", (F.col("doc") * F.lit(LINE_SLOTS).cast("decimal(11,0)") + F.col("line_no")).cast("decimal(38,0)"))
     )
 
 
+def one_word_apart(a: str, b: str) -> Column:
+    """Whether two columns of words differ by at most one inserted, deleted or replaced word."""
+    differs = f"cast(array_position(zip_with({a}, {b}, (x, y) -> x <=> y), false) AS int)"
+    return F.expr(
+        f"element_at(transform(array({differs}), p -> p = 0 OR"
+        f" slice({a}, p + IF(size({a}) >= size({b}), 1, 0), size({a}) + 1) = slice({b}, p + IF(size({b}) >= size({a}), 1, 0), size({b}) + 1)), 1)")
+
+
 def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """``row_key`` and ``line_no`` of each line that has an earlier equal or near line.
 
@@ -89,9 +99,13 @@ def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
             F.min(F.when(~F.col("longer"), F.col("place"))).alias("plain"),
             F.min("place").alias("any"), F.max("place").alias("last"))
         .where("any < last AND plain IS NOT NULL"), "first")
+    partners = cut_lineage(
+        near.join(sized_broadcast(first), "key").withColumn("partner", F.expr("CASE WHEN longer THEN plain ELSE any END"))
+        .where("place > partner").select("full", "partner").distinct(), "partners")
     late = cut_lineage(
-        near.join(sized_broadcast(first), "key").where("place > CASE WHEN longer THEN plain ELSE any END")
-        .select("full").distinct(), "near-lines")
+        partners.join(wanted.select("full", "words"), "full")
+        .join(wanted.select(F.col("place").alias("partner"), F.col("words").alias("earlier")), "partner")
+        .where(one_word_apart("words", "earlier")).select("full").distinct(), "near-lines")
 
     # A near line goes with all its copies; an exact one keeps its earliest copy.
     repeats = cut_lineage(
@@ -107,12 +121,13 @@ def dedup_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     line has an empty text.
     """
     gone = cut_lineage(
-        repeated_lines(docs, min_words).groupBy("row_key").agg(F.sort_array(F.collect_set("line_no")).alias("_gone")), "repeated-lines")
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", text_or_empty()))
-    rest = F.expr("array_join(filter(split(text, '\\n'), (line, i) -> NOT array_contains(_gone, i)), '\\n')")
-    return (
-        keyed.join(sized_broadcast(gone.withColumnRenamed("row_key", "_key"), 300_000), "_key", "left")
-        .withColumns({"text": F.when(F.col("_gone").isNotNull(), rest).otherwise(F.col("text")),
-                      "n_removed_lines": F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long")})
-        .drop("_key", "_gone")
-    )
+        repeated_lines(docs, min_words).groupBy("row_key").agg(F.sort_array(F.collect_set("line_no")).alias("gone")), "repeated-lines")
+    # The row itself is carried as one column, so that none of its names can clash with those here.
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", text_or_empty()).alias("row_key"))
+    rest = F.expr(
+        "element_at(transform(array(split(row.text, '\n')), lines ->"
+        " array_join(transform(array_except(sequence(0, size(lines) - 1), gone), i -> lines[i]), '\n')), 1)")
+    new = {"text": F.when(F.col("gone").isNotNull(), rest).otherwise(F.col("row.text")).alias("text")}
+    return keyed.join(sized_broadcast(gone, 300_000), "row_key", "left").select(
+        *[new.get(name, F.col("row")[name].alias(name)) for name in docs.columns if name != "n_removed_lines"],
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed_lines"))
