@@ -3,6 +3,7 @@
 import random
 from decimal import Decimal as D
 
+from tidemark.operators import baskets
 from tidemark.operators.baskets import items_bought_together
 from tidemark.schemas import CUSTOMER_ORDERS
 
@@ -29,3 +30,20 @@ def test_sets_equal_plain_search(spark):
         found = {tuple(r["items"]): r.customers for r in items_bought_together(orders, customers).collect()}
         assert found == plain_sets(rows, customers or 2)
     assert items_bought_together(orders.limit(0)).count() == 0
+
+
+def test_sets_equal_plain_search_with_wide_baskets(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "WIDE", 6)
+    rng = random.Random(3)
+    rows = [(rng.randrange(9), rng.randrange(12), D("1.00")) for _ in range(80)]
+    orders = spark.createDataFrame(rows, CUSTOMER_ORDERS)
+    for customers in (2, 4):
+        found = {tuple(r["items"]): r.customers for r in items_bought_together(orders, customers).collect()}
+        assert found == plain_sets(rows, customers)
+
+
+def test_one_customer_shares_thousands_of_items_with_others(spark):
+    n = 4000
+    rows = [(0, i, None) for i in range(n + 1)] + [(1 + i, i + step, None) for i in range(n) for step in (0, 1)]
+    found = items_bought_together(spark.createDataFrame(rows, CUSTOMER_ORDERS), 2).collect()
+    assert {tuple(r["items"]): r.customers for r in found} == {(i, i + 1): 2 for i in range(n)}
