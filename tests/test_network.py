@@ -6,6 +6,7 @@ import pytest
 
 from tidemark.operators.network import retweet_circles, user_influence
 from tidemark.schemas import RETWEETS
+from tidemark.session import deal
 
 
 def plain_network(rows):
@@ -50,3 +51,13 @@ def test_influence_and_circles(spark):
 def test_no_retweets(spark):
     retweets = spark.createDataFrame([], RETWEETS)
     assert user_influence(retweets).count() == 0 and retweet_circles(retweets).count() == 0
+
+
+def test_a_dealt_table_stays_in_place_when_joined(spark):
+    kept = deal(spark.range(1000).selectExpr("id % 50 AS user", "id AS item"), "user").persist()
+    joined = spark.range(50).withColumnRenamed("id", "user").hint("merge").join(kept, "user")
+    # What makes the kept table itself comes after the word InMemoryRelation.
+    plan = joined._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")
+    assert len(plan) == 2 and plan[0].count("Exchange hashpartitioning") == 1
+    assert joined.count() == 1000
+    kept.unpersist()

@@ -6,10 +6,11 @@ A link leads from each user who retweeted (``subscriber_id``) to the user retwee
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import cut_lineage
+from tidemark.session import cut_lineage, deal
 
 
 def retweet_links(retweets: DataFrame) -> DataFrame:
@@ -39,12 +40,11 @@ def user_influence(retweets: DataFrame, damping: float = 0.85, precision: float
     among everyone. Rounds of this go on until one changes nobody's value by more than the
     share ``precision``; the values are then within about six times that of the exact ones.
 
-    Each round joins two stored tables by user, so one who retweets very many others can be
-    split over tasks, and what a user receives is summed before the shuffle.
+    The links stay dealt by the user who passes influence on, so a round moves only what is
+    passed, and that is summed by receiver before the shuffle.
     """
-    links = retweet_links(retweets)
-    shares = links.groupBy("source").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
-    links = cut_lineage(links.join(shares, "source"), "links")
+    share = F.lit(damping) / F.count(F.lit(1)).over(Window.partitionBy("source"))
+    links = retweet_links(deal(retweets, "subscriber_id")).withColumn("share", share).persist(StorageLevel.DISK_ONLY)
     # A user's influence is what came along links (``received``) and an equal part of the rest.
     users = cut_lineage(retweet_users(retweets).select("user_id", F.lit(0.0).alias("before"), F.lit(0.0).alias("received")), "influence")
     number = users.count()
@@ -61,6 +61,7 @@ def user_influence(retweets: DataFrame, damping: float = 0.85, precision: float
         )
         rest = (1.0 - users.agg(F.sum("received")).first()[0]) / number
         change = users.agg(F.max(F.abs(F.col("received") + rest - F.col("before")) / F.col("before"))).first()[0]
+    links.unpersist()
     return users.select("user_id", (F.col("received") + rest).alias("influence"))
 
 
