@@ -9,12 +9,13 @@ edge lists keep only tokens made of digits.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import DIGITS, split_keep_empty
-from tidemark.session import cut_lineage
+from tidemark.session import cut_lineage, deal
 
 
 def usable_lines(adjacency: DataFrame) -> DataFrame:
@@ -268,25 +269,39 @@ def node_cores(adjacency: DataFrame) -> DataFrame:
     Each node starts with its number of neighbours and then, round after round, falls to the
     greatest k for which k of its neighbours still have k or more; where nothing falls any more,
     that is its core. A node's neighbours are counted by value, and values above its own count
-    as its own, so a hub brings no more rows together than its core number. Only neighbours of
-    nodes that fell are looked at again.
+    as its own, so a hub brings no more rows together than its core number. Every node knows how
+    many neighbours support it, that is, have its value or more. Nodes that fell tell their
+    neighbours, and only a node with too little support left looks at its neighbours again.
     """
-    pairs = cut_lineage(_both_ways(joined_pairs(adjacency)), "edges")
-    cores = cut_lineage(pairs.groupBy("id").agg(F.count(F.lit(1)).alias("core")).withColumn("fell", F.lit(True)), "cores")
+    pairs = deal(_both_ways(joined_pairs(adjacency)), "id").persist(StorageLevel.DISK_ONLY)
+    nodes = cut_lineage(pairs.groupBy("id").agg(F.count(F.lit(1)).alias("core")).withColumn("support", F.lit(0).cast("bigint")), "cores")
     by_value = Window.partitionBy("id").orderBy(F.desc("value"))
-    while not cores.where("fell").isEmpty():
-        again = pairs.join(cores.where("fell").select(F.col("id").alias("other")), "other", "left_semi").select("id").distinct()
-        own = cores.select("id", "core").join(again, "id", "left_semi")
+    while not nodes.where("support < core").isEmpty():
         values = (
-            pairs.join(own, "id")
-            .join(cores.select(F.col("id").alias("other"), F.col("core").alias("theirs")), "other")
+            pairs.join(nodes.where("support < core").select("id", "core"), "id")
+            .join(nodes.select(F.col("id").alias("other"), F.col("core").alias("theirs")), "other")
             .groupBy("id", F.least("core", "theirs").alias("value"))
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        held = values.withColumn("n", F.sum("n").over(by_value)).groupBy("id").agg(F.max(F.least("value", "n")).alias("now"))
-        cores = cut_lineage(
-            cores.join(held, "id", "left").select(
-                "id", F.coalesce("now", "core").alias("core"), F.coalesce(F.col("now") < F.col("core"), F.lit(False)).alias("fell")),
+        held = (
+            values.withColumn("n", F.sum("n").over(by_value))
+            .withColumn("now", F.max(F.least("value", "n")).over(Window.partitionBy("id")))
+            .groupBy("id", "now").agg(F.max(F.when(F.col("value") >= F.col("now"), F.col("n"))).alias("supporting"))
+        )
+        nodes = cut_lineage(
+            nodes.join(held, "id", "left").select(
+                "id", F.col("core").alias("before"), F.coalesce("now", "core").alias("core"), F.coalesce("supporting", "support").alias("support")),
             "cores",
         )
-    return graph_nodes(adjacency).join(cores, "id", "left").select("id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))
+        told = (
+            pairs.join(nodes.where("core < before").select("id", "before", F.col("core").alias("after")), "id")
+            .groupBy(F.col("other").alias("id"), "before", "after").agg(F.count(F.lit(1)).alias("n"))
+        )
+        lost = (
+            told.join(nodes.select("id", "core"), "id").where("before >= core AND after < core")
+            .groupBy("id").agg(F.sum("n").alias("lost"))
+        )
+        nodes = cut_lineage(
+            nodes.join(lost, "id", "left").select("id", "core", (F.col("support") - F.coalesce("lost", F.lit(0))).alias("support")), "cores")
+    pairs.unpersist()
+    return graph_nodes(adjacency).join(nodes, "id", "left").select("id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))
