@@ -55,6 +55,7 @@ def test_no_retweets(spark):
 
 def test_a_dealt_table_stays_in_place_when_joined(spark):
     kept = deal(spark.range(1000).selectExpr("id % 50 AS user", "id AS item"), "user").persist()
+    assert kept.count() == 1000  # fills it; only then is its place known
     joined = spark.range(50).withColumnRenamed("id", "user").hint("merge").join(kept, "user")
     # What makes the kept table itself comes after the word InMemoryRelation.
     plan = joined._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")
