@@ -70,6 +70,31 @@ def test_tree_finds_every_link():
     assert len(set(zip(label, want))) == len(set(label)) == len(set(want))
 
 
+def test_shared_ngrams_are_counted_for_all_pairs(monkeypatch):
+    rng = np.random.default_rng(4)
+    grams = rng.integers(0, 2**64, 300, np.uint64)
+    sets = [np.unique(rng.choice(grams, rng.integers(1, 200))) for _ in range(90)]
+    want = [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    for at_once, few, columns in [(4_000_000, 32, 4096), (700, 32, 7), (4_000_000, 500, 4096)]:
+        for name, value in {"AT_ONCE": at_once, "FEW": few, "COLUMNS": columns}.items():
+            monkeypatch.setattr(ngram_join, name, value)
+        shared = ngram_join.count_shared(sets)
+        assert all(shared[i][j] == want[i][j] for i in range(90) for j in range(90) if i != j)
+
+
+def test_texts_that_share_a_sentence_do_not_meet(spark, monkeypatch):
+    rng = random.Random(6)
+    sentences = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(12)) for _ in range(101)]
+    texts = [f"{a} {b}" for a, b in zip(sentences, sentences[1:])]
+    keys = [set(ngram_join.part_keys(shingles(t, 3), 90).tolist()) for t in texts]
+    assert sum(not a.isdisjoint(b) for a, b in zip(keys, keys[1:])) > 10
+    met, joined = [], ngram_join._joined
+    monkeypatch.setattr(ngram_join, "_joined", lambda docs, groups, *bound: met.append(groups.count()) or joined(docs, groups, *bound))
+    linked = link_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 90)
+    assert linked.where("doc_id = component_id").count() == 100
+    assert met[1] == 0
+
+
 def test_odd_rows(spark):
     long_text = " ".join(f"w{i}" for i in range(30_000))
     rows = [(None, "a b c"), (None, "a b c"), (7, "a b c"), (7, "a b c"), (8, long_text), (9, long_text + " end"), (None, None)]
