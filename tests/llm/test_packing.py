@@ -28,6 +28,16 @@ def test_ids_equal_the_tokenizers(files):
         assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_a_text_of_new_words_is_encoded_in_one_call(files, monkeypatch):
+    import tiktoken
+
+    calls, encode_ordinary = [], tiktoken.Encoding.encode_ordinary
+    monkeypatch.setattr(tiktoken.Encoding, "encode_ordinary", lambda self, text: calls.append(text) or encode_ordinary(self, text))
+    text = " ".join(f"word{i}" for i in range(500))
+    byte_bpe_encoder(*files)(text)
+    assert calls == [text]
+
+
 def test_differencing_keeps_every_item():
     rng = random.Random(0)
     sizes = [rng.randint(1, 100) for _ in range(200)]
