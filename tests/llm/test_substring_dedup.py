@@ -55,6 +55,24 @@ def test_common_anchors_are_compared_window_by_window(spark, monkeypatch):
         assert {r.doc_id: bytes(r.kept) for r in dedup_passages(docs).collect()} == want
 
 
+def test_few_windows_of_a_common_passage_are_counted_one_by_one(spark, monkeypatch):
+    rng = random.Random(5)
+    passage = "".join(rng.choice("abcdefgh") for _ in range(400))
+    texts = ["".join(rng.choice("uvwxyz ") for _ in range(150)) + passage + "".join(rng.choice("uvwxyz ") for _ in range(150)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counted, store = {}, substring_dedup.cut_lineage
+
+    def counting(df, purpose):
+        stored = store(df, purpose)
+        counted[purpose] = stored.count()
+        return stored
+
+    monkeypatch.setattr(substring_dedup, "cut_lineage", counting)
+    monkeypatch.setattr(substring_dedup, "ANCHOR_REGIONS", 1)
+    assert {r.doc_id: bytes(r.kept) for r in dedup_passages(docs).collect()} == dict(enumerate(brute_force(texts)))
+    assert 0 < counted["windows"] <= 40 * 2 * substring_dedup.RUN
+
+
 def test_odd_rows(spark):
     text = " ".join(map(str, range(100)))
     docs = spark.createDataFrame([(None, text), (1, text), (1, text), (2, None)], "doc_id long, text string")
