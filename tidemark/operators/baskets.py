@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,8 +99,16 @@ def items_bought_together(orders: DataFrame, customers: int | None = None) -> Da
         .groupBy("first", "customer_id").agg(F.collect_list("item").alias("items"))
         .groupBy("first").agg(F.collect_list(F.struct(*marks, "items")).alias("baskets"))
     )
-    search = F.udf(lambda first, baskets: _sets_with(first, baskets, customers), "array<struct<items:array<bigint>,n:bigint,mark1:bigint,mark2:bigint>>")
-    found = baskets.select(F.explode(search("first", "baskets")).alias("found")).select("found.*")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, held_by in zip(*(batch.column(c) for c in ("first", "baskets"))):
+                found = _sets_with(first.as_py(), held_by.as_py(), customers)
+                if found:
+                    kinds = [pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.int64()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names=["items", "n", "mark1", "mark2"])
+
+    found = baskets.mapInArrow(search, "items array<long>, n long, mark1 long, mark2 long")
     # Of several sets in the same baskets, the largest holds the others.
     closed = found.unionByName(bundles.select(F.array("bundle").alias("items"), "n", "mark1", "mark2")).groupBy("n", "mark1", "mark2").agg(
         F.max_by("items", F.size("items")).alias("items"))
