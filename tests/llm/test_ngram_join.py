@@ -95,6 +95,24 @@ def test_texts_that_share_a_sentence_do_not_meet(spark, monkeypatch):
     assert met[1] == 0
 
 
+def test_large_sets_that_share_little_are_not_near(spark):
+    rng = np.random.default_rng(5)
+    same = rng.integers(0, 2**63, 400).astype(np.uint64)
+    sets = [np.unique(np.append(same, rng.integers(0, 2**63, 4000 + 40 * i).astype(np.uint64))) for i in range(8)]
+    sets.append(sets[0][50:])
+    rows = [(0, 0, i, i, len(s), bytearray(ngram_join.gram_counts(s))) for i, s in enumerate(sets)]
+    meeting = spark.createDataFrame(rows, "bucket long, group long, set_id long, class long, n_shingles long, counts binary")
+    assert [tuple(r) for r in ngram_join._near_sets(meeting, 80).collect()] == [(0, 8)]
+
+
+def test_counts_never_exceed_the_difference():
+    rng = np.random.default_rng(2)
+    base = np.unique(rng.integers(0, 2**63, 2100).astype(np.uint64))
+    for left in (2099, 2040, 1900):
+        one, other = ngram_join.level_counts([ngram_join.gram_counts(base), ngram_join.gram_counts(base[:left])])
+        assert abs(one - other).sum() == len(base) - left
+
+
 def test_odd_rows(spark):
     long_text = " ".join(f"w{i}" for i in range(30_000))
     rows = [(None, "a b c"), (None, "a b c"), (7, "a b c"), (7, "a b c"), (8, long_text), (9, long_text + " end"), (None, None)]
