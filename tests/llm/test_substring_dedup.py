@@ -73,6 +73,25 @@ def test_few_windows_of_a_common_passage_are_counted_one_by_one(spark, monkeypat
     assert 0 < counted["windows"] <= 40 * 2 * substring_dedup.RUN
 
 
+def test_regions_are_cut_from_the_texts_once(spark, monkeypatch):
+    rng = random.Random(9)
+    noise = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    common, rare = noise(300), noise(300)
+    texts = [noise(60) + common + noise(60) for _ in range(20)] + [noise(60) + rare + noise(60) for _ in range(3)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cuts, store = [], substring_dedup.cut_lineage
+
+    def noting(df, purpose):
+        if "encode(" in df._jdf.queryExecution().optimizedPlan().toString():
+            cuts.append(purpose)
+        return store(df, purpose)
+
+    monkeypatch.setattr(substring_dedup, "cut_lineage", noting)
+    monkeypatch.setattr(substring_dedup, "ANCHOR_REGIONS", 5)
+    assert {r.doc_id: bytes(r.kept) for r in dedup_passages(docs).collect()} == dict(enumerate(brute_force(texts)))
+    assert len(cuts) == 1
+
+
 def test_odd_rows(spark):
     text = " ".join(map(str, range(100)))
     docs = spark.createDataFrame([(None, text), (1, text), (1, text), (2, None)], "doc_id long, text string")
