@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tidemark.operators import network
 from tidemark.operators.network import retweet_circles, user_influence
 from tidemark.schemas import RETWEETS
 from tidemark.session import deal
@@ -48,6 +49,23 @@ def test_influence_and_circles(spark):
     assert {r.user_id: (r.circle, r.members) for r in retweet_circles(retweets).collect()} == plain_circles(users, links)
 
 
+@pytest.mark.parametrize("few", [0, 1000])
+def test_circles_read_the_links_a_few_times_a_step(spark, monkeypatch, few):
+    # A ring, a chain of nine users into it and one out of it, a self-retweet, nulls and repeats.
+    rows = [(i, i % 7 + 1, 1) for i in range(1, 8)] + [(20 + i, 21 + i, 1) for i in range(9)] + [(29, 1, 1), (3, 40, 1), (40, 41, 2)]
+    rows += [(50, 50, 1), (None, 51, 1), (52, None, 1), (None, None, None), (1, 2, 1), (1, 2, 1)]
+    retweets, scans, store = spark.createDataFrame(rows, RETWEETS), [], network.cut_lineage
+
+    def noting(df, purpose):
+        scans.append(df._jdf.queryExecution().optimizedPlan().toString().count("Relation ["))
+        return store(df, purpose)
+
+    monkeypatch.setattr(network, "cut_lineage", noting)
+    monkeypatch.setattr(network, "FEW_USERS", few)
+    assert {r.user_id: (r.circle, r.members) for r in retweet_circles(retweets).collect()} == plain_circles(*plain_network(rows))
+    assert max(scans) <= 3
+
+
 def test_no_retweets(spark):
     retweets = spark.createDataFrame([], RETWEETS)
     assert user_influence(retweets).count() == 0 and retweet_circles(retweets).count() == 0

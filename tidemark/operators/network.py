mutual_retweet_circles: store links between steps instead of working them out again

Symptom: finding circles shuffled the links over and over before the search itself began.
Evidence: three trims were nested in one plan, each reading the links of the one before three times; at 3.4 million links these joins took about half of all CPU time.
Fix: each trim looks up the users with links in one direction only, removes their links and stores the rest, and stops when there are none. The search takes its first labels straight from the links, starts backwards from the named users alone, and broadcasts the users whose label fell once they are 100,000 or fewer. Users come from one scan instead of two.
Effect: at 1 GB of input CPU 1708 -> 1147 s, shuffle 4.75 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 6.52 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 671 -> 373 MB; at 6 GB of input CPU 10591 -> 6812 s, shuffle 62.32 -> 37.11 GB, spill 2.06 -> 1.43 GB, read 27.42 -> 33.69 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 1124 -> 1082 MB; with hot keys, at 1 GB of input CPU 1586 -> 1155 s, shuffle 4.18 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 5.92 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 671 -> 373 MB.

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tidemark.session import cut_lineage, deal
 
+#: Most users that a join may broadcast: a few megabytes.
+FEW_USERS = 100_000
+
 
 def retweet_links(retweets: DataFrame) -> DataFrame:
     """Distinct ``(source, target)`` pairs: source retweeted target."""
@@ -25,8 +28,7 @@ def retweet_links(retweets: DataFrame) -> DataFrame:
 def retweet_users(retweets: DataFrame) -> DataFrame:
     """Every distinct user who retweeted or was retweeted."""
     return (
-        retweets.select("user_id")
-        .unionByName(retweets.select(F.col("subscriber_id").alias("user_id")))
+        retweets.select(F.explode(F.array("user_id", "subscriber_id")).alias("user_id"))
         .where(F.col("user_id").isNotNull())
         .distinct()
     )
@@ -65,27 +67,37 @@ def user_influence(retweets: DataFrame, damping: float = 0.85, precision: float
     return users.select("user_id", (F.col("received") + rest).alias("influence"))
 
 
-def _trim(links: DataFrame) -> DataFrame:
-    """Links that may lie on a circle: those from a user with an incoming to one with an outgoing link."""
-    reached = links.select(F.col("target").alias("source"))
-    leaving = links.select(F.col("source").alias("target"))
-    return links.join(reached, "source", "left_semi").join(leaving, "target", "left_semi").select("source", "target")
+def _one_sided(links: DataFrame) -> DataFrame:
+    """Users with only incoming or only outgoing links; no circle leads through them."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("source").alias("user_id"), F.lit(True).alias("leaving")),
+        F.struct(F.col("target").alias("user_id"), F.lit(False).alias("leaving")),
+    )).alias("end"))
+    return ends.groupBy("end.user_id").agg(F.min("end.leaving").alias("all"), F.max("end.leaving").alias("any")).where("all = any").select("user_id")
+
+
+def _without(links: DataFrame, users: DataFrame) -> DataFrame:
+    """Links that neither start nor end at one of the users."""
+    return links.join(users.withColumnRenamed("user_id", "source"), "source", "left_anti").join(
+        users.withColumnRenamed("user_id", "target"), "target", "left_anti").select("source", "target")
 
 
 def _spread(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Every user's smallest label among those of all users from whom links lead to them.
 
-    Only users whose label fell in the last round pass it on.
+    Only users whose label ``fell`` in the last round pass it on. Once they are few they are
+    broadcast, so the links stay where they are.
     """
-    changed = labels
-    while not changed.isEmpty():
-        offered = changed.join(links, F.col("user_id") == F.col("source")).groupBy(F.col("target").alias("user_id")).agg(F.min("label").alias("offer"))
+    changed = labels.where("fell").select("user_id", "label")
+    while number := changed.count():
+        senders = F.broadcast(changed) if number <= FEW_USERS else changed
+        offered = links.join(senders, F.col("user_id") == F.col("source")).groupBy(F.col("target").alias("user_id")).agg(F.min("label").alias("offer"))
         labels = cut_lineage(
             labels.select("user_id", "label").join(offered, "user_id", "left").select(
                 "user_id", F.least("label", "offer").alias("label"), (F.col("offer") < F.col("label")).alias("fell")),
             "labels",
         )
-        changed = labels.where("fell")
+        changed = labels.where("fell").select("user_id", "label")
     return labels.select("user_id", "label")
 
 
@@ -103,25 +115,30 @@ def retweet_circles(retweets: DataFrame, trims: int = 3) -> DataFrame:
     circles = []
     while True:
         for _ in range(trims):
-            links = _trim(links)
-        links = cut_lineage(links, "links")
+            loose = cut_lineage(_one_sided(links), "one-sided-users")
+            if loose.isEmpty():
+                break
+            links = cut_lineage(_without(links, loose), "links")
         if links.isEmpty():
             break
-        members = links.select(F.explode(F.array("source", "target")).alias("user_id")).distinct()
-        groups = _spread(cut_lineage(members.withColumn("label", F.col("user_id")), "labels"), links)
+        # The first round needs no join: every user's label is their own id, and so is what they pass on.
+        first = links.select(F.explode(F.array(
+            F.struct(F.col("source").alias("user_id"), F.col("source").alias("label")),
+            F.struct(F.col("target").alias("user_id"), F.least("source", "target").alias("label")),
+        )).alias("end")).groupBy("end.user_id").agg(F.min("end.label").alias("label"))
+        groups = _spread(cut_lineage(first.withColumn("fell", F.col("label") < F.col("user_id")), "labels"), links)
         source = groups.select(F.col("user_id").alias("source"), F.col("label").alias("group"))
         target = groups.select(F.col("user_id").alias("target"), F.col("label").alias("target_group"))
         inside = cut_lineage(
-            links.join(source, "source").join(target, "target").where("group = target_group").select("source", "target", "group"), "links"
+            links.join(source, "source").join(target, "target").where("group = target_group").select("source", "target"), "links"
         )
         # Backwards from the user after whom the group is named; all others start out of reach.
         back = inside.select(F.col("target").alias("source"), F.col("source").alias("target"))
-        start = groups.select("user_id", F.when(F.col("user_id") == F.col("label"), F.col("label")).otherwise(F.lit(2**63 - 1)).alias("label"))
+        named_after = F.col("user_id") == F.col("label")
+        start = groups.select("user_id", F.when(named_after, F.col("label")).otherwise(F.lit(2**63 - 1)).alias("label"), named_after.alias("fell"))
         found = cut_lineage(_spread(cut_lineage(start, "labels"), back).where(F.col("label") < 2**63 - 1), "circles")
         circles.append(found)
-        gone = found.select("user_id")
-        links = inside.join(gone.withColumnRenamed("user_id", "source"), "source", "left_anti").join(
-            gone.withColumnRenamed("user_id", "target"), "target", "left_anti").select("source", "target")
+        links = cut_lineage(_without(inside, found.select("user_id")), "links")
     named = users.withColumn("circle", F.col("user_id"))
     for found in circles:
         named = named.join(found, "user_id", "left").select("user_id", F.coalesce("label", "circle").alias("circle"))
