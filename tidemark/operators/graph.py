@@ -271,11 +271,14 @@ def node_cores(adjacency: DataFrame) -> DataFrame:
     that is its core. A node's neighbours are counted by value, and values above its own count
     as its own, so a hub brings no more rows together than its core number. Every node knows how
     many neighbours support it, that is, have its value or more. Nodes that fell tell their
-    neighbours, and only a node with too little support left looks at its neighbours again.
+    neighbours, and only a node with too little support left looks at its neighbours again. In
+    the first rounds most nodes fall; until half of them or fewer do, all look again instead,
+    which costs less than telling nearly every neighbour first.
     """
     pairs = deal(_both_ways(joined_pairs(adjacency)), "id").persist(StorageLevel.DISK_ONLY)
     nodes = cut_lineage(pairs.groupBy("id").agg(F.count(F.lit(1)).alias("core")).withColumn("support", F.lit(0).cast("bigint")), "cores")
     by_value = Window.partitionBy("id").orderBy(F.desc("value"))
+    number, most_fall = nodes.count(), True
     while not nodes.where("support < core").isEmpty():
         values = (
             pairs.join(nodes.where("support < core").select("id", "core"), "id")
@@ -293,6 +296,10 @@ def node_cores(adjacency: DataFrame) -> DataFrame:
                 "id", F.col("core").alias("before"), F.coalesce("now", "core").alias("core"), F.coalesce("supporting", "support").alias("support")),
             "cores",
         )
+        most_fall = most_fall and 2 * nodes.where("core < before").count() > number
+        if most_fall:
+            nodes = nodes.select("id", "core", F.lit(0).cast("bigint").alias("support"))
+            continue
         told = (
             pairs.join(nodes.where("core < before").select("id", "before", F.col("core").alias("after")), "id")
             .groupBy(F.col("other").alias("id"), "before", "after").agg(F.count(F.lit(1)).alias("n"))
